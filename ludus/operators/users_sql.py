@@ -45,3 +45,19 @@ FROM labels x LEFT JOIN (
 """
 
 TABLE_USERS_SQL = r"""SELECT count(*) AS users FROM site_users"""
+
+PICKS_PAGE_SQL = r"""
+WITH toks AS (
+  SELECT uid, list_filter(list_distinct_ordered, lambda t: regexp_full_match(t, '[0-9]+')) AS ids
+  FROM (
+    SELECT uid, list_filter(
+      list_transform(range(1, len(parts) + 1), lambda i: CASE WHEN list_position(parts, parts[i]) = i THEN parts[i] END),
+      lambda x: x IS NOT NULL) AS list_distinct_ordered
+    FROM (SELECT uid, string_split(recommend_games, ',') AS parts FROM site_users WHERE recommend_games IS NOT NULL)
+  )
+)
+SELECT uid, CAST(i AS INTEGER) AS position, CAST(ids[i] AS BIGINT) AS appid,
+       CAST(ceil(len(ids) / 20.0) AS INTEGER) AS total_pages
+FROM toks, LATERAL (SELECT unnest(range(1, len(ids) + 1)) AS i)
+WHERE i <= 20
+"""

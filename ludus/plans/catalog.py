@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludus.operators import catalog as C
+from ludus.operators import picks as PK
 from ludus.operators import reports as R
 from ludus.operators import users as U
 from ludus.plans.store import Store
@@ -145,3 +146,17 @@ def canonicalize_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def localize_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
     return U.localize_labels(s.preferences, s.vocabulary)
+
+
+def picks_page(spark: SparkSession, base_dir: str, page: int = 1, size: int = 20) -> DataFrame:
+    return PK.picks_page(Store(spark, base_dir).users, page, size)
+
+
+def pick_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = Store(spark, base_dir)
+    return PK.pick_details(s.users, s.catalog)
+
+
+def picks_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = Store(spark, base_dir)
+    return PK.picks_view(s.users, cards(s.catalog, s.vocabulary))
