@@ -280,12 +280,15 @@ def user_similarity(profiles: DataFrame) -> DataFrame:
     )
 
 
-def nearest_users(profiles: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
+def nearest_users(profiles: DataFrame, n: int = NEIGHBOURS, taste_pairs=None) -> DataFrame:
     """(uid, rank, other_uid, similarity): the ``n`` most similar other users,
-    ties to the lower uid; zero-similarity users fill short lists."""
+    ties to the lower uid; zero-similarity users fill short lists.
+
+    ``taste_pairs`` maps distinct tastes to (t1, t2, similarity) pairs; the
+    default is the exact inverted-index pairing."""
     ts = taste_signatures(profiles)
     tastes = ts.select("tsig", "g", "c", "p").dropDuplicates(["tsig"])
-    sims = taste_similarity(tastes)
+    sims = (taste_pairs or taste_similarity)(tastes)
     keep = n + 1  # a user may meet itself in its own taste's list
     w_members = Window.partitionBy("tsig").orderBy("uid")
     members = ts.select("tsig", "uid").withColumn("__r", F.row_number().over(w_members)).where(F.col("__r") <= keep)
@@ -316,6 +319,38 @@ def nearest_users(profiles: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
     )
 
 
+def lsh_taste_pairs(num_hash_tables: int = 8, max_distance: float = 0.9, seed: int = DEFAULT_SEED):
+    """A ``taste_pairs`` function for very many distinct tastes: MinHash LSH on
+    the set of (facet, value) tokens proposes candidate pairs (tastes whose
+    token sets are within ``max_distance`` Jaccard distance in some hash
+    table); each candidate gets its exact similarity. Pairs the hashes miss
+    fall back to zero-similarity neighbours."""
+
+    def pairs(tastes: DataFrame) -> DataFrame:
+        from pyspark.ml.feature import HashingTF, MinHashLSH
+
+        tokens = tastes.select(
+            "tsig",
+            F.concat(
+                F.transform("g", lambda v: F.concat(F.lit("g:"), v)),
+                F.transform("c", lambda v: F.concat(F.lit("c:"), v)),
+                F.transform("p", lambda v: F.concat(F.lit("p:"), v)),
+                # A constant token keeps every hash vector non-empty; candidates
+                # are re-scored exactly, so it never changes a similarity.
+                F.array(F.lit("*")),
+            ).alias("tokens"),
+        )
+        vectors = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18, binary=True).transform(tokens)
+        model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=num_hash_tables, seed=seed).fit(vectors)
+        cand = model.approxSimilarityJoin(vectors, vectors, max_distance, distCol="d").select(
+            F.col("datasetA.tsig").alias("t1"), F.col("datasetB.tsig").alias("t2")
+        )
+        exact = taste_similarity(tastes)
+        return exact.join(cand, ["t1", "t2"], "left_semi")
+
+    return pairs
+
+
 # ---------------------------------------------------------------------------
 # Neighbour and popular picks, and the merged recommendation
 # ---------------------------------------------------------------------------

@@ -104,3 +104,9 @@ def store_picks(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
     picks = write_version(RC.recommend(s.profiles, s.catalog), fresh_path(spark, "store_picks/picks"))
     return write_version(RC.store_picks(s.users, picks), fresh_path(spark, "store_picks/site_users"))
+
+
+def approx_nearest_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nearest users with candidate pairs proposed by MinHash LSH, for user
+    bases too large for the exact pairing."""
+    return RC.nearest_users(Store(spark, base_dir).profiles, taste_pairs=RC.lsh_taste_pairs())

@@ -73,3 +73,9 @@ def sentiment_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keyword_cloud_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.keyword_cloud_terms(K.sentiment_keywords(K.review_keywords(_terms(Store(spark, base_dir)))))
+
+
+def review_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ludus.operators.model import review_sentiment_model as train_and_score
+
+    return train_and_score(Store(spark, base_dir).reviews)
