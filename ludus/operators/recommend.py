@@ -46,46 +46,91 @@ def _not_null(x: Column) -> Column:
     return x.isNotNull()
 
 
-def price_tiers_fitted(price: Column) -> Column:
-    """The tiers a price fits: ``free`` at 0, ``low`` up to 5, ``medium`` above 5
-    up to 15, ``high`` above 15. A NULL price fits none."""
-    return F.filter(
-        F.array(
-            F.when(price == 0, F.lit("free")),
-            F.when(price <= 5, F.lit("low")),
-            F.when((price > 5) & (price <= 15), F.lit("medium")),
-            F.when(price > 15, F.lit("high")),
-        ),
-        _not_null,
+# Bit of each scoring platform value, and of each price tier.
+PLATFORM_BITS = {"platforms_windows": 1, "platforms_mac": 2, "platforms_linux": 4}
+TIER_BITS = {"free": 1, "low": 2, "medium": 4, "high": 8}
+
+
+def _bit_of(v: Column, bits: dict) -> Column:
+    expr = F.lit(0)
+    for name, bit in reversed(list(bits.items())):
+        expr = F.when(v == name, F.lit(bit)).otherwise(expr)
+    return expr
+
+
+def _mask(values: Column, bits: dict) -> Column:
+    return F.aggregate(F.array_distinct(values), F.lit(0), lambda acc, v: acc.bitwiseOR(_bit_of(v, bits)))
+
+
+def price_tier_mask(price: Column) -> Column:
+    """Bits of the tiers a price fits: ``free`` at 0, ``low`` up to 5, ``medium``
+    above 5 up to 15, ``high`` above 15. A NULL price fits none."""
+    return (
+        F.when(price == 0, F.lit(TIER_BITS["free"] | TIER_BITS["low"]))
+        .when(price <= 5, F.lit(TIER_BITS["low"]))
+        .when(price <= 15, F.lit(TIER_BITS["medium"]))
+        .when(price > 15, F.lit(TIER_BITS["high"]))
+        .otherwise(F.lit(0))
     )
 
 
+def platform_points(pp: Column, gp: Column) -> Column:
+    return (F.bit_count(pp.bitwiseAND(gp)) * SCORE_WEIGHTS["platform"]).cast("int")
+
+
+def price_points(pt: Column, gt: Column) -> Column:
+    return F.when(pt.bitwiseAND(gt) != 0, F.lit(SCORE_WEIGHTS["price"])).otherwise(F.lit(0)).cast("int")
+
+
 def _clean_set(c: str) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.col(c), _not_null)))
 
 
-def game_signatures(games: DataFrame) -> DataFrame:
-    """(appid, gsig, g, c, p, t): a game's scoring features and their signature."""
-    g = games.select(
+def _signature_ids(rows: DataFrame, member: str, sig_cols) -> tuple[DataFrame, DataFrame]:
+    """(signatures, members): one row per distinct signature, keyed by the
+    smallest member id holding it (an exact integer key), and the map from
+    every member to its signature id. Grouping is a partial aggregate, so a
+    signature shared by a third of all rows is reduced before the shuffle."""
+    key = F.to_json(F.struct(*sig_cols))
+    keyed = rows.withColumn("__key", key)
+    sigs = keyed.groupBy("__key").agg(
+        F.min(member).alias("sid"), *[F.first(c).alias(c) for c in sig_cols]
+    )
+    members = keyed.select("__key", member).join(sigs.select("__key", "sid"), "__key").select("sid", member)
+    return sigs.drop("__key"), members
+
+
+def game_signatures(games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(signatures (sid, g, c, gp, gt), members (sid, appid)) of the catalog:
+    distinct tags, platform bits and fitted price-tier bits."""
+    rows = games.select(
         "appid",
         _clean_set("genres").alias("g"),
         _clean_set("categories").alias("c"),
-        F.filter(F.array(*[F.when(F.col(f), F.lit(f)) for f in PLATFORM_VALUES]), _not_null).alias("p"),
-        price_tiers_fitted(F.col("price")).alias("t"),
+        (F.when(F.col("platforms_windows"), 1).otherwise(0)
+         + F.when(F.col("platforms_mac"), 2).otherwise(0)
+         + F.when(F.col("platforms_linux"), 4).otherwise(0)).alias("gp"),
+        price_tier_mask(F.col("price")).alias("gt"),
     )
-    return g.withColumn("gsig", F.to_json(F.struct("g", "c", "p", "t")))
+    return _signature_ids(rows, "appid", ["g", "c", "gp", "gt"])
 
 
-def profile_signatures(profiles: DataFrame) -> DataFrame:
-    """(uid, psig, g, c, p, t): a profile's scoring features and their signature."""
-    p = profiles.select(
+def profile_signatures(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(signatures (sid, g, c, pp, pt), members (sid, uid)) of the profiles:
+    genres, categories, bits of scoring platforms and of the price tier."""
+    rows = profiles.select(
         "uid",
         F.coalesce(F.col("genres"), F.array().cast("array<string>")).alias("g"),
         F.coalesce(F.col("categories"), F.array().cast("array<string>")).alias("c"),
-        F.filter(F.col("platforms"), lambda v: v.isin(*PLATFORM_VALUES)).alias("p"),
-        F.filter(F.array(F.col("price_tier")), lambda v: v.isin(*PRICE_TIERS)).alias("t"),
+        _mask(F.coalesce(F.col("platforms"), F.array().cast("array<string>")), PLATFORM_BITS).alias("pp"),
+        _bit_of(F.col("price_tier"), TIER_BITS).alias("pt"),
     )
-    return p.withColumn("psig", F.to_json(F.struct("g", "c", "p", "t")))
+    return _signature_ids(rows, "uid", ["g", "c", "pp", "pt"])
+
+
+def _tag_features(sigs: DataFrame, kinds) -> DataFrame:
+    parts = [F.transform(F.col({"genre": "g", "category": "c"}[k]), _tagger(k)) for k in kinds]
+    return sigs.select("sid", F.explode(F.concat(*parts)).alias("f")).select("sid", "f.kind", "f.value")
 
 
 def _tagger(kind: str):
@@ -95,37 +140,85 @@ def _tagger(kind: str):
     return tag
 
 
-def _features(sigs: DataFrame, key: str, kinds) -> DataFrame:
-    """Explode the (kind, value) features of distinct signatures."""
-    short = {"genre": "g", "category": "c", "platform": "p", "price": "t"}
-    parts = [F.transform(F.col(short[k]), _tagger(k)) for k in kinds]
-    return sigs.select(key, F.explode(F.concat(*parts)).alias("f")).select(key, "f.kind", "f.value")
+def _tag_pairs(psigs: DataFrame, gsigs: DataFrame, kinds) -> DataFrame:
+    """(pid, gid, genre_score, category_score) for signature pairs sharing a tag
+    of the given kinds: an equi-join on (kind, value), grouped per pair."""
+    uf = _tag_features(psigs, kinds).withColumnRenamed("sid", "pid")
+    gf = _tag_features(gsigs, kinds).withColumnRenamed("sid", "gid")
+    return uf.join(gf, ["kind", "value"]).groupBy("pid", "gid").agg(
+        (F.count_if(F.col("kind") == "genre") * SCORE_WEIGHTS["genre"]).cast("int").alias("genre_score"),
+        (F.count_if(F.col("kind") == "category") * SCORE_WEIGHTS["category"]).cast("int").alias("category_score"),
+    )
+
+
+def _class_table(gsigs: DataFrame) -> DataFrame:
+    """The distinct game classes (gp, gt): at most 8 platform sets × 5 tiers."""
+    return gsigs.select("gp", "gt").distinct()
+
+
+def _class_pairs(psigs: DataFrame, gsigs: DataFrame, kinds) -> DataFrame:
+    """(pid, gid) for signature pairs whose class part (platform and/or price,
+    as chosen by ``kinds``) is positive. Each profile lists the classes that
+    score for it (at most 40), then joins the games of those classes."""
+    classes = _class_table(gsigs).agg(F.collect_list(F.struct("gp", "gt")).alias("cls"))
+
+    def points(pp, pt, cl):
+        expr = F.lit(0)
+        if "platform" in kinds:
+            expr = expr + platform_points(pp, cl["gp"])
+        if "price" in kinds:
+            expr = expr + price_points(pt, cl["gt"])
+        return expr
+
+    wants = psigs.crossJoin(F.broadcast(classes)).select(  # one row: at most 40 classes
+        F.col("sid").alias("pid"),
+        F.explode(F.filter("cls", lambda cl: points(F.col("pp"), F.col("pt"), cl) > 0)).alias("cl"),
+    ).select("pid", F.col("cl.gp").alias("gp"), F.col("cl.gt").alias("gt"))
+    return wants.join(gsigs.select(F.col("sid").alias("gid"), "gp", "gt"), ["gp", "gt"]).select("pid", "gid")
 
 
 def signature_scores(psigs: DataFrame, gsigs: DataFrame, kinds=tuple(SCORE_WEIGHTS)) -> DataFrame:
-    """(psig, gsig, genre_score, category_score, platform_score, price_score,
-    total_score) for every signature pair sharing at least one feature."""
-    uf = _features(psigs, "psig", kinds)
-    gf = _features(gsigs, "gsig", kinds)
-    parts = {
-        k: (F.count_if(F.col("kind") == k) * SCORE_WEIGHTS[k]).cast("int").alias(f"{k}_score")
-        for k in SCORE_WEIGHTS
-    }
-    scored = uf.join(gf, ["kind", "value"]).groupBy("psig", "gsig").agg(*parts.values())
-    total = sum(F.col(f"{k}_score") for k in SCORE_WEIGHTS)
+    """(pid, gid, genre_score, category_score, platform_score, price_score,
+    total_score) for every signature pair with a positive score in ``kinds``.
+    Pairs come from two equi-joins (shared tags; scoring classes), so pairs
+    that score nothing are never formed."""
+    tag_kinds = [k for k in kinds if k in ("genre", "category")]
+    class_kinds = [k for k in kinds if k in ("platform", "price")]
+    parts = []
+    if tag_kinds:
+        parts.append(_tag_pairs(psigs, gsigs, tag_kinds))
+    if class_kinds:
+        parts.append(
+            _class_pairs(psigs, gsigs, class_kinds).select(
+                "pid", "gid", F.lit(0).alias("genre_score"), F.lit(0).alias("category_score")
+            )
+        )
+    pairs = parts[0]
+    for extra in parts[1:]:
+        pairs = pairs.unionByName(extra)
+    if len(parts) > 1:
+        pairs = pairs.groupBy("pid", "gid").agg(
+            F.sum("genre_score").cast("int").alias("genre_score"), F.sum("category_score").cast("int").alias("category_score")
+        )
+    pbits = psigs.select(F.col("sid").alias("pid"), "pp", "pt")
+    gbits = gsigs.select(F.col("sid").alias("gid"), "gp", "gt")
+    scored = pairs.join(gbits, "gid").join(pbits, "pid").select(
+        "pid", "gid", "genre_score", "category_score",
+        (platform_points(F.col("pp"), F.col("gp")) if "platform" in kinds else F.lit(0)).cast("int").alias("platform_score"),
+        (price_points(F.col("pt"), F.col("gt")) if "price" in kinds else F.lit(0)).cast("int").alias("price_score"),
+    )
+    total = F.col("genre_score") + F.col("category_score") + F.col("platform_score") + F.col("price_score")
     return scored.withColumn("total_score", total.cast("int"))
 
 
 def content_scores(profiles: DataFrame, games: DataFrame, kinds=tuple(SCORE_WEIGHTS)) -> DataFrame:
     """Every (profiled user, game) pair with a positive score, with its parts."""
-    ps = profile_signatures(profiles)
-    gs = game_signatures(games)
-    psigs = ps.select("psig", "g", "c", "p", "t").dropDuplicates(["psig"])
-    gsigs = gs.select("gsig", "g", "c", "p", "t").dropDuplicates(["gsig"])
+    psigs, users = profile_signatures(profiles)
+    gsigs, members = game_signatures(games)
     pairs = signature_scores(psigs, gsigs, kinds).where(F.col("total_score") > 0)
     return (
-        pairs.join(ps.select("psig", "uid"), "psig")
-        .join(gs.select("gsig", "appid"), "gsig")
+        pairs.join(users.withColumnRenamed("sid", "pid"), "pid")
+        .join(members.withColumnRenamed("sid", "gid"), "gid")
         .select("uid", "appid", "genre_score", "category_score", "platform_score", "price_score", "total_score")
     )
 
@@ -140,50 +233,83 @@ def kind_scores(profiles: DataFrame, games: DataFrame, kind: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def lowest_appids(games: DataFrame, n: int) -> DataFrame:
-    """One row holding the ``n`` lowest appids as an array (a bounded top-k)."""
-    low = games.select("appid").orderBy("appid").limit(n)
-    return low.agg(F.array_sort(F.collect_list("appid")).alias("zero_pool"))
+ENTRY_TYPE = "array<struct<score:int,appid:bigint>>"
 
 
 def profile_top_games(profiles: DataFrame, games: DataFrame, k: int) -> DataFrame:
-    """(psig, top) where ``top`` is the profile's ``k`` best games as an array of
-    struct(total_score, appid), best first, ties to the lower appid; zero-score
-    games fill the list when fewer than ``k`` games score."""
-    ps = profile_signatures(profiles)
-    gs = game_signatures(games)
-    psigs = ps.select("psig", "g", "c", "p", "t").dropDuplicates(["psig"])
-    gsigs = gs.select("gsig", "g", "c", "p", "t").dropDuplicates(["gsig"])
-    pairs = signature_scores(psigs, gsigs).where(F.col("total_score") > 0)
+    """(pid, top) where ``top`` is the profile signature's ``k`` best games as an
+    array of struct(score, appid), best first, ties to the lower appid.
+
+    A score is the tag part (shared genres and categories) plus the class part
+    (platform flags and price tier, at most 8 × 5 classes). Two candidate
+    lists are built per profile and each is cut to ``k``:
+
+    * games sharing a tag: an equi-join of profiles and game signatures on the
+      shared tags, so pairs without a shared tag are never formed;
+    * games sharing none: per class, its ``k`` lowest appids, scored with the
+      class part only (one bounded row of at most 40 × ``k`` ids), built once
+      per distinct (platforms, tier) of the profiles.
+
+    The best ``k`` of the two lists, keeping the higher score of an appid that
+    is in both, are the best ``k`` of all games.
+    """
+    psigs, _users = profile_signatures(profiles)
+    gsigs, members = game_signatures(games)
+
     # Games of one signature tie; only the k lowest appids of each can rank.
-    w_sig = Window.partitionBy("gsig").orderBy("appid")
-    sig_members = gs.select("gsig", "appid").withColumn("__r", F.row_number().over(w_sig)).where(F.col("__r") <= k)
-    cand = pairs.select("psig", "gsig", "total_score").join(sig_members.drop("__r"), "gsig")
-    w_top = Window.partitionBy("psig").orderBy(F.desc("total_score"), "appid")
+    w_sig = Window.partitionBy("sid").orderBy("appid")
+    sig_members = members.withColumn("__r", F.row_number().over(w_sig)).where(F.col("__r") <= k).select(
+        F.col("sid").alias("gid"), "appid"
+    )
+    pairs = _tag_pairs(psigs, gsigs, ("genre", "category"))
+    pbits = psigs.select(F.col("sid").alias("pid"), "pp", "pt")
+    gbits = gsigs.select(F.col("sid").alias("gid"), "gp", "gt")
+    scored = pairs.join(gbits, "gid").join(pbits, "pid").select(
+        "pid", "gid",
+        (F.col("genre_score") + F.col("category_score") + platform_points(F.col("pp"), F.col("gp"))
+         + price_points(F.col("pt"), F.col("gt"))).alias("score"),
+    )
+    cand = scored.join(sig_members, "gid")
+    w_top = Window.partitionBy("pid").orderBy(F.desc("score"), "appid")
     best = cand.withColumn("__r", F.row_number().over(w_top)).where(F.col("__r") <= k)
-    positives = best.groupBy("psig").agg(
-        F.collect_list(F.struct(F.col("total_score").alias("score"), F.col("appid").alias("appid"))).alias("pos")
+    tagged = best.groupBy("pid").agg(
+        F.collect_list(F.struct(F.col("score").cast("int").alias("score"), F.col("appid").alias("appid"))).alias("pos")
     )
-    zero = lowest_appids(games, 2 * k)
-    merged = (
-        psigs.select("psig")
-        .join(positives, "psig", "left")
-        .crossJoin(F.broadcast(zero))  # one row: a bounded array of 2k appids
-        .select(
-            "psig",
-            F.concat(
-                F.coalesce(F.col("pos"), F.array().cast("array<struct<score:int,appid:bigint>>")),
-                F.transform("zero_pool", lambda a: F.struct(F.lit(0).alias("score"), a.alias("appid"))),
-            ).alias("all"),
+
+    # Per class: its k lowest appids, as one bounded row of at most 40 classes.
+    class_of = members.join(gbits.withColumnRenamed("gid", "sid"), "sid").select("gp", "gt", "appid")
+    w_cls = Window.partitionBy("gp", "gt").orderBy("appid")
+    classes = (
+        class_of.withColumn("__r", F.row_number().over(w_cls)).where(F.col("__r") <= k)
+        .groupBy("gp", "gt").agg(F.array_sort(F.collect_list("appid")).alias("ids"))
+        .agg(F.collect_list(F.struct("gp", "gt", "ids")).alias("classes"))
+    )
+    untagged = F.flatten(
+        F.transform(
+            "classes",
+            lambda cl: F.transform(
+                cl["ids"],
+                lambda a: F.struct(
+                    (platform_points(F.col("pp"), cl["gp"]) + price_points(F.col("pt"), cl["gt"])).cast("int").alias("score"),
+                    a.alias("appid"),
+                ),
+            ),
         )
     )
-    return merged.select("psig", F.slice(_best_unique(F.col("all")), 1, k).alias("top"))
+    zero_lists = pbits.select("pp", "pt").distinct().crossJoin(F.broadcast(classes)).select(  # one row
+        "pp", "pt", F.slice(_by_rank(untagged), 1, k).alias("zero")
+    )
+    merged = (
+        pbits.join(tagged, "pid", "left")
+        .join(zero_lists, ["pp", "pt"])
+        .select("pid", F.coalesce(F.col("pos"), F.array().cast(ENTRY_TYPE)).alias("pos"), "zero")
+    )
+    return merged.select("pid", F.slice(_best_unique(F.concat("pos", "zero")), 1, k).alias("top"))
 
 
-def _best_unique(entries: Column) -> Column:
-    """Sort struct(score, appid) entries best first (score desc, appid asc) and
-    keep the first entry of each appid."""
-    by_rank = F.array_sort(
+def _by_rank(entries: Column) -> Column:
+    """Sort struct(score, appid) entries by score descending, then appid."""
+    return F.array_sort(
         entries,
         lambda a, b: F.when(a["score"] > b["score"], -1)
         .when(a["score"] < b["score"], 1)
@@ -191,13 +317,19 @@ def _best_unique(entries: Column) -> Column:
         .when(a["appid"] > b["appid"], 1)
         .otherwise(0),
     )
+
+
+def _best_unique(entries: Column) -> Column:
+    """Entries best first (score desc, appid asc), first entry of each appid kept."""
+    by_rank = _by_rank(entries)
     return F.filter(by_rank, lambda e, i: ~F.exists(F.slice(by_rank, 1, i), lambda o: o["appid"] == e["appid"]))
 
 
 def user_top_lists(profiles: DataFrame, games: DataFrame, k: int) -> DataFrame:
     """(uid, top): each profiled user's ``k`` best games, shared per profile."""
-    ps = profile_signatures(profiles).select("uid", "psig")
-    return ps.join(profile_top_games(profiles, games, k), "psig").select("uid", "top")
+    _psigs, users = profile_signatures(profiles)
+    tops = profile_top_games(profiles, games, k)
+    return users.join(tops.withColumnRenamed("pid", "sid"), "sid").select("uid", "top")
 
 
 def _exclude(top: Column, previous: Column) -> Column:
@@ -226,13 +358,16 @@ def content_picks(profiles: DataFrame, games: DataFrame, previous: DataFrame | N
 # ---------------------------------------------------------------------------
 
 
-def taste_signatures(profiles: DataFrame) -> DataFrame:
-    return profiles.select(
+def taste_signatures(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(tastes (sid, g, c, p), members (sid, uid)): a taste is a profile without
+    its price tier, keyed by the smallest uid holding it."""
+    rows = profiles.select(
         "uid",
         F.coalesce("genres", F.array().cast("array<string>")).alias("g"),
         F.coalesce("categories", F.array().cast("array<string>")).alias("c"),
         F.coalesce("platforms", F.array().cast("array<string>")).alias("p"),
-    ).withColumn("tsig", F.to_json(F.struct("g", "c", "p")))
+    )
+    return _signature_ids(rows, "uid", ["g", "c", "p"])
 
 
 def taste_similarity(tastes: DataFrame) -> DataFrame:
@@ -240,23 +375,23 @@ def taste_similarity(tastes: DataFrame) -> DataFrame:
     pairs included. The three Jaccard indices are summed over one integer
     denominator and divided once, so equal fractions give equal doubles."""
     feats = tastes.select(
-        "tsig",
+        "sid",
         F.explode(
             F.concat(
-                F.transform("g", lambda v: F.struct(F.lit("g").alias("facet"), v.alias("value"))),
-                F.transform("c", lambda v: F.struct(F.lit("c").alias("facet"), v.alias("value"))),
-                F.transform("p", lambda v: F.struct(F.lit("p").alias("facet"), v.alias("value"))),
+                F.transform("g", lambda v: F.struct(F.lit(0).alias("facet"), v.alias("value"))),
+                F.transform("c", lambda v: F.struct(F.lit(1).alias("facet"), v.alias("value"))),
+                F.transform("p", lambda v: F.struct(F.lit(2).alias("facet"), v.alias("value"))),
             )
         ).alias("f"),
-    ).select("tsig", "f.facet", "f.value")
-    a = feats.select(F.col("tsig").alias("t1"), "facet", "value")
-    b = feats.select(F.col("tsig").alias("t2"), "facet", "value")
+    ).select("sid", "f.facet", "f.value")
+    a = feats.select(F.col("sid").alias("t1"), "facet", "value")
+    b = feats.select(F.col("sid").alias("t2"), "facet", "value")
     inter = a.join(b, ["facet", "value"]).groupBy("t1", "t2").agg(
-        *[F.count_if(F.col("facet") == f).alias(f"i{f}") for f in "gcp"]
+        *[F.count_if(F.col("facet") == i).alias(f"i{f}") for i, f in enumerate("gcp")]
     )
-    sizes = tastes.select("tsig", *[F.size(f).alias(f"n{f}") for f in "gcp"])
-    s1 = sizes.select(F.col("tsig").alias("t1"), *[F.col(f"n{f}").alias(f"a{f}") for f in "gcp"])
-    s2 = sizes.select(F.col("tsig").alias("t2"), *[F.col(f"n{f}").alias(f"b{f}") for f in "gcp"])
+    sizes = tastes.select("sid", *[F.size(f).alias(f"n{f}") for f in "gcp"])
+    s1 = sizes.select(F.col("sid").alias("t1"), *[F.col(f"n{f}").alias(f"a{f}") for f in "gcp"])
+    s2 = sizes.select(F.col("sid").alias("t2"), *[F.col(f"n{f}").alias(f"b{f}") for f in "gcp"])
     joined = inter.join(s1, "t1").join(s2, "t2")
     i = {f: F.col(f"i{f}").cast("bigint") for f in "gcp"}
     u = {f: F.when(i[f] > 0, F.col(f"a{f}") + F.col(f"b{f}") - i[f]).otherwise(F.lit(1)).cast("bigint") for f in "gcp"}
@@ -268,13 +403,11 @@ def taste_similarity(tastes: DataFrame) -> DataFrame:
 def user_similarity(profiles: DataFrame) -> DataFrame:
     """(uid, other_uid, similarity) for every ordered pair of different users with
     positive similarity."""
-    ts = taste_signatures(profiles)
-    tastes = ts.select("tsig", "g", "c", "p").dropDuplicates(["tsig"])
+    tastes, members = taste_signatures(profiles)
     sims = taste_similarity(tastes)
-    members = ts.select("tsig", "uid")
     return (
-        sims.join(members.select(F.col("tsig").alias("t1"), "uid"), "t1")
-        .join(members.select(F.col("tsig").alias("t2"), F.col("uid").alias("other_uid")), "t2")
+        sims.join(members.select(F.col("sid").alias("t1"), "uid"), "t1")
+        .join(members.select(F.col("sid").alias("t2"), F.col("uid").alias("other_uid")), "t2")
         .where(F.col("uid") != F.col("other_uid"))
         .select("uid", "other_uid", "similarity")
     )
@@ -286,23 +419,21 @@ def nearest_users(profiles: DataFrame, n: int = NEIGHBOURS, taste_pairs=None) ->
 
     ``taste_pairs`` maps distinct tastes to (t1, t2, similarity) pairs; the
     default is the exact inverted-index pairing."""
-    ts = taste_signatures(profiles)
-    tastes = ts.select("tsig", "g", "c", "p").dropDuplicates(["tsig"])
+    tastes, members = taste_signatures(profiles)
     sims = (taste_pairs or taste_similarity)(tastes)
     keep = n + 1  # a user may meet itself in its own taste's list
-    w_members = Window.partitionBy("tsig").orderBy("uid")
-    members = ts.select("tsig", "uid").withColumn("__r", F.row_number().over(w_members)).where(F.col("__r") <= keep)
-    cand = sims.join(members.select(F.col("tsig").alias("t2"), F.col("uid").alias("other_uid")), "t2")
+    w_members = Window.partitionBy("sid").orderBy("uid")
+    few = members.withColumn("__r", F.row_number().over(w_members)).where(F.col("__r") <= keep)
+    cand = sims.join(few.select(F.col("sid").alias("t2"), F.col("uid").alias("other_uid")), "t2")
     w_best = Window.partitionBy("t1").orderBy(F.desc("similarity"), "other_uid")
     best = cand.withColumn("__r", F.row_number().over(w_best)).where(F.col("__r") <= keep)
-    lists = best.groupBy(F.col("t1").alias("tsig")).agg(
+    lists = best.groupBy(F.col("t1").alias("sid")).agg(
         F.collect_list(F.struct(F.col("similarity").alias("score"), F.col("other_uid").alias("appid"))).alias("pos")
     )
     # Zero-similarity fill: the globally lowest uids, a bounded one-row array.
     zero = profiles.select("uid").orderBy("uid").limit(2 * n + 1).agg(F.collect_list("uid").alias("zero_pool"))
     per_user = (
-        ts.select("uid", "tsig")
-        .join(lists, "tsig", "left")
+        members.join(lists, "sid", "left")
         .crossJoin(F.broadcast(zero))
         .select(
             "uid",
@@ -330,7 +461,7 @@ def lsh_taste_pairs(num_hash_tables: int = 8, max_distance: float = 0.9, seed: i
         from pyspark.ml.feature import HashingTF, MinHashLSH
 
         tokens = tastes.select(
-            "tsig",
+            "sid",
             F.concat(
                 F.transform("g", lambda v: F.concat(F.lit("g:"), v)),
                 F.transform("c", lambda v: F.concat(F.lit("c:"), v)),
@@ -343,7 +474,7 @@ def lsh_taste_pairs(num_hash_tables: int = 8, max_distance: float = 0.9, seed: i
         vectors = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18, binary=True).transform(tokens)
         model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=num_hash_tables, seed=seed).fit(vectors)
         cand = model.approxSimilarityJoin(vectors, vectors, max_distance, distCol="d").select(
-            F.col("datasetA.tsig").alias("t1"), F.col("datasetB.tsig").alias("t2")
+            F.col("datasetA.sid").alias("t1"), F.col("datasetB.sid").alias("t2")
         )
         exact = taste_similarity(tastes)
         return exact.join(cand, ["t1", "t2"], "left_semi")
@@ -460,12 +591,17 @@ def previous_picks(users: DataFrame) -> DataFrame:
 
 
 def recommend(profiles: DataFrame, games: DataFrame, previous: DataFrame | None = None,
-              seed: int = DEFAULT_SEED, extra: int = 0) -> DataFrame:
+              seed: int = DEFAULT_SEED, extra: int = 0, tops: DataFrame | None = None,
+              near: DataFrame | None = None) -> DataFrame:
     """Up to 13 ordered picks per profiled user. With ``previous`` the user's
-    previous picks are excluded before every limit (``extra`` ≥ longest list)."""
-    tops = user_top_lists(profiles, games, max(CONTENT_PICKS, NEIGHBOUR_TOP) + extra)
+    previous picks are excluded before every limit (``extra`` ≥ longest list).
+    ``tops`` (from ``user_top_lists`` with k ≥ 10 + extra) and ``near`` (from
+    ``nearest_users``) may be passed in when already materialised."""
+    if tops is None:
+        tops = user_top_lists(profiles, games, max(CONTENT_PICKS, NEIGHBOUR_TOP) + extra)
     content = content_picks(profiles, games, previous, extra=extra, tops=tops)
-    near = nearest_users(profiles)
+    if near is None:
+        near = nearest_users(profiles)
     pool = neighbour_pool(near, profiles, games, previous, extra=extra, tops=tops)
     neigh = neighbour_picks(pool, content)
     pop = popular_picks(profiles, games, previous, seed=seed, extra=extra)

@@ -87,22 +87,34 @@ def _store_and_return(s: Store, picks: DataFrame, name: str) -> DataFrame:
     return written
 
 
+def _picks(s: Store, name: str, previous=None, longest: int = 0) -> DataFrame:
+    """Recommendations with the shared intermediate tables written once: the
+    per-user top lists feed both the content and the neighbour branch, and
+    the profiles feed every branch, so they are materialised instead of
+    recomputed per branch."""
+    profiles = write_version(s.profiles, fresh_path(s.spark, f"{name}/profiles"))
+    games = write_version(s.catalog, fresh_path(s.spark, f"{name}/games"))
+    k = max(RC.CONTENT_PICKS, RC.NEIGHBOUR_TOP) + longest
+    tops = write_version(RC.user_top_lists(profiles, games, k), fresh_path(s.spark, f"{name}/top_lists"))
+    near = write_version(RC.nearest_users(profiles), fresh_path(s.spark, f"{name}/nearest"))
+    return RC.recommend(profiles, games, previous, extra=longest, tops=tops, near=near)
+
+
 def recommend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship: picks for every profiled user, stored in the users table."""
     s = Store(spark, base_dir)
-    return _store_and_return(s, RC.recommend(s.profiles, s.catalog), "recommend")
+    return _store_and_return(s, _picks(s, "recommend"), "recommend")
 
 
 def recommend_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
     prev, longest = _previous(s)
-    picks = RC.recommend(s.profiles, s.catalog, prev, extra=longest)
-    return _store_and_return(s, picks, "recommend_refresh")
+    return _store_and_return(s, _picks(s, "recommend_refresh", prev, longest), "recommend_refresh")
 
 
 def store_picks(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
-    picks = write_version(RC.recommend(s.profiles, s.catalog), fresh_path(spark, "store_picks/picks"))
+    picks = write_version(_picks(s, "store_picks"), fresh_path(spark, "store_picks/picks"))
     return write_version(RC.store_picks(s.users, picks), fresh_path(spark, "store_picks/site_users"))
 
 
