@@ -144,12 +144,19 @@ def parse_tag_list(raw: Column) -> Column:
     )
 
 
+ENTRY_TYPE = "array<struct<key:string,value:string>>"
+
+
 def dedupe_entries_keep_last(entries: Column) -> Column:
-    """Drop array entries whose ``key`` occurs again later in the array."""
-    n = F.size(entries)
-    return F.filter(
+    """Drop array entries whose ``key`` occurs again later in the array.
+
+    A single fold: each entry replaces any earlier entry with its key. The
+    lambda only refers to the fold's own variables, so the input array is
+    evaluated once."""
+    return F.aggregate(
         entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(n, F.lit(1))), lambda o: o["key"] == e["key"]),
+        F.array().cast(ENTRY_TYPE),
+        lambda acc, e: F.concat(F.filter(acc, lambda o: o["key"] != e["key"]), F.array(e)),
     )
 
 

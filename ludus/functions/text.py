@@ -19,6 +19,13 @@ MAX_REVIEW_CHARS = 500
 ART_CHARS = ".-_=+*#@"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body``, which may use it many
+    times. Filters on a derived column otherwise get the column's expression
+    inlined once per use, which re-runs expensive text work per reference."""
+    return F.transform(F.array(value), body).getItem(0)
+
+
 def utrim(c: Column) -> Column:
     """Remove leading and trailing white space (Unicode aware)."""
     return F.regexp_replace(c, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludus.functions import parse as P
-from ludus.functions.text import is_blank, is_meaningless, null_if_missing, strip_markup
+from ludus.functions.text import is_blank, is_meaningless, let, null_if_missing, strip_markup
 from ludus.operators.catalog import GAMES_COLUMNS
 from ludus.operators.dedupe import first_per_key
 from ludus.sources.payloads import FLAT_REVIEW_COLUMNS, flatten_app_details, flatten_app_list, flatten_review_pages
@@ -52,8 +52,10 @@ def new_reviews(review_pages: DataFrame, review_rows: DataFrame) -> DataFrame:
 def cleaned_page_reviews(review_pages: DataFrame) -> DataFrame:
     """Flattened reviews with stripped text, meaningless texts and blank ids dropped."""
     flat = flatten_review_pages(review_pages, keep_landing=True)
-    stripped = flat.withColumn("review_text", strip_markup(F.col("review_text")))
-    return stripped.where(~is_meaningless(F.col("review_text")) & ~is_blank(F.col("review_id")))
+    cleaned = let(strip_markup(F.col("review_text")), lambda t: F.struct(t.alias("text"), is_meaningless(t).alias("junk")))
+    stripped = flat.withColumn("__s", cleaned)
+    kept = stripped.where(~F.col("__s.junk") & ~is_blank(F.col("review_id")))
+    return kept.withColumn("review_text", F.col("__s.text")).drop("__s")
 
 
 def review_page_ingest(review_pages: DataFrame, stored_ids: DataFrame) -> DataFrame:

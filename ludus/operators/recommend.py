@@ -319,10 +319,16 @@ def _by_rank(entries: Column) -> Column:
     )
 
 
-def _best_unique(entries: Column) -> Column:
-    """Entries best first (score desc, appid asc), first entry of each appid kept."""
-    by_rank = _by_rank(entries)
-    return F.filter(by_rank, lambda e, i: ~F.exists(F.slice(by_rank, 1, i), lambda o: o["appid"] == e["appid"]))
+def _best_unique(entries: Column, entry_type: str = ENTRY_TYPE) -> Column:
+    """Entries best first (score desc, appid asc), first entry of each appid
+    kept. A single fold over the sorted array, which is evaluated once."""
+    return F.aggregate(
+        _by_rank(entries),
+        F.array().cast(entry_type),
+        lambda acc, e: F.when(F.exists(acc, lambda o: o["appid"] == e["appid"]), acc).otherwise(
+            F.concat(acc, F.array(e))
+        ),
+    )
 
 
 def user_top_lists(profiles: DataFrame, games: DataFrame, k: int) -> DataFrame:
@@ -443,7 +449,8 @@ def nearest_users(profiles: DataFrame, n: int = NEIGHBOURS, taste_pairs=None) ->
             ).alias("all"),
         )
     )
-    ranked = per_user.select("uid", F.filter(_best_unique(F.col("all")), lambda e: e["appid"] != F.col("uid")).alias("l"))
+    best_first = _best_unique(F.col("all"), "array<struct<score:double,appid:bigint>>")
+    ranked = per_user.select("uid", F.filter(best_first, lambda e: e["appid"] != F.col("uid")).alias("l"))
     return ranked.select("uid", F.posexplode(F.slice("l", 1, n)).alias("r0", "e")).select(
         "uid", (F.col("r0") + 1).cast("int").alias("rank"), F.col("e.appid").alias("other_uid"),
         F.col("e.score").cast("double").alias("similarity"),

@@ -11,6 +11,7 @@ from ludus.functions.text import (
     cut_review,
     is_blank,
     is_meaningless,
+    let,
     noise_mask,
     strip_markup,
     utrim,
@@ -29,7 +30,8 @@ def strip_review_markup(review_rows: DataFrame) -> DataFrame:
 
 
 def drop_meaningless_reviews(stripped: DataFrame, text_col: str = "text") -> DataFrame:
-    return stripped.where(~is_meaningless(F.col(text_col)))
+    junk = let(F.col(text_col), is_meaningless)
+    return stripped.select("*", junk.alias("__junk")).where(~F.col("__junk")).drop("__junk")
 
 
 def masked_comments(text):
@@ -73,11 +75,16 @@ def typed_reviews(review_rows: DataFrame) -> DataFrame:
 def _cleaned_first_reviews(review_rows: DataFrame) -> DataFrame:
     """Strip, drop meaningless texts and blank ids, then keep the earliest crawl
     of each review id (a partial aggregate, safe for repeated ids)."""
+    cleaned = let(
+        strip_markup(F.col("review_text")),
+        lambda t: F.struct(t.alias("text"), is_meaningless(t).alias("junk")),
+    )
     stripped = review_rows.select(
-        "appid", "review_id", "crawled_at", "is_recommended", "playtime_forever",
-        strip_markup(F.col("review_text")).alias("text"),
+        "appid", "review_id", "crawled_at", "is_recommended", "playtime_forever", cleaned.alias("__s")
+    )
+    kept = stripped.where(~F.col("__s.junk") & ~is_blank(F.col("review_id"))).select(
+        "appid", "review_id", "crawled_at", "is_recommended", "playtime_forever", F.col("__s.text").alias("text")
     )
-    kept = stripped.where(~is_meaningless(F.col("text")) & ~is_blank(F.col("review_id")))
     return first_per_key(kept, ["review_id"], ["crawled_at"])
 
 
