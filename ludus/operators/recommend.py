@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludus.operators.salting import salted_join
+
 # Points per matching feature kind.
 SCORE_WEIGHTS = {"genre": 2, "category": 2, "platform": 3, "price": 2}
 # Platform preference values that score, named after the catalog's flag columns.
@@ -145,7 +147,7 @@ def _tag_pairs(psigs: DataFrame, gsigs: DataFrame, kinds) -> DataFrame:
     of the given kinds: an equi-join on (kind, value), grouped per pair."""
     uf = _tag_features(psigs, kinds).withColumnRenamed("sid", "pid")
     gf = _tag_features(gsigs, kinds).withColumnRenamed("sid", "gid")
-    return uf.join(gf, ["kind", "value"]).groupBy("pid", "gid").agg(
+    return salted_join(uf, gf, ["kind", "value"], "gid").groupBy("pid", "gid").agg(
         (F.count_if(F.col("kind") == "genre") * SCORE_WEIGHTS["genre"]).cast("int").alias("genre_score"),
         (F.count_if(F.col("kind") == "category") * SCORE_WEIGHTS["category"]).cast("int").alias("category_score"),
     )
@@ -174,7 +176,8 @@ def _class_pairs(psigs: DataFrame, gsigs: DataFrame, kinds) -> DataFrame:
         F.col("sid").alias("pid"),
         F.explode(F.filter("cls", lambda cl: points(F.col("pp"), F.col("pt"), cl) > 0)).alias("cl"),
     ).select("pid", F.col("cl.gp").alias("gp"), F.col("cl.gt").alias("gt"))
-    return wants.join(gsigs.select(F.col("sid").alias("gid"), "gp", "gt"), ["gp", "gt"]).select("pid", "gid")
+    games = gsigs.select(F.col("sid").alias("gid"), "gp", "gt")
+    return salted_join(wants, games, ["gp", "gt"], "gid").select("pid", "gid")
 
 
 def signature_scores(psigs: DataFrame, gsigs: DataFrame, kinds=tuple(SCORE_WEIGHTS)) -> DataFrame:
@@ -392,7 +395,7 @@ def taste_similarity(tastes: DataFrame) -> DataFrame:
     ).select("sid", "f.facet", "f.value")
     a = feats.select(F.col("sid").alias("t1"), "facet", "value")
     b = feats.select(F.col("sid").alias("t2"), "facet", "value")
-    inter = a.join(b, ["facet", "value"]).groupBy("t1", "t2").agg(
+    inter = salted_join(a, b, ["facet", "value"], "t2").groupBy("t1", "t2").agg(
         *[F.count_if(F.col("facet") == i).alias(f"i{f}") for i, f in enumerate("gcp")]
     )
     sizes = tastes.select("sid", *[F.size(f).alias(f"n{f}") for f in "gcp"])
