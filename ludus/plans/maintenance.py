@@ -59,3 +59,26 @@ def table_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = fresh_path(spark, "table_roundtrip/games")
     Store(spark, base_dir).catalog.write.parquet(path)
     return spark.read.parquet(path).select("appid", "name", "price", "genres")
+
+
+def review_import_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crawled reviews the import rejects, with reason bad_playtime or unknown_game."""
+    return RV.rejected(Store(spark, base_dir).reviews_with_rejects)
+
+
+def signup_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sign-ups that would not become users, with reason blank_field or mail_in_use."""
+    s = Store(spark, base_dir)
+    return M.insert_users(s.users, s.raw(T.SIGNUPS))[1]
+
+
+def profile_edit_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counted profile edits that are rejected: unknown_user, blank_field or mail_clash."""
+    s = Store(spark, base_dir)
+    return M.update_users(s.users, s.raw(T.PROFILE_EDITS))[1]
+
+
+def submission_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preference submissions rejected whole for naming an unknown facet."""
+    s = Store(spark, base_dir)
+    return M.replace_preferences(s.preferences, s.raw(T.PREFERENCE_SUBMISSIONS), s.vocabulary)[1]

@@ -11,9 +11,15 @@ from ludus.session import fresh_path
 from ludus.sources.tables import write_version
 
 
-def _scores_input(spark, base_dir):
+def _profiles(s: Store, name: str) -> DataFrame:
+    """The taste profiles, written once: every recommender plan reads them in
+    several branches, which would otherwise each re-aggregate the preferences."""
+    return write_version(s.profiles, fresh_path(s.spark, f"{name}/profiles"))
+
+
+def _scores_input(spark, base_dir, name="scores"):
     s = Store(spark, base_dir)
-    return s.profiles, s.catalog
+    return _profiles(s, name), s.catalog
 
 
 def genre_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,11 +43,11 @@ def content_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RC.user_similarity(Store(spark, base_dir).profiles)
+    return RC.user_similarity(_profiles(Store(spark, base_dir), "user_similarity"))
 
 
 def nearest_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RC.nearest_users(Store(spark, base_dir).profiles)
+    return RC.nearest_users(_profiles(Store(spark, base_dir), "nearest_users"))
 
 
 def content_picks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,7 +83,7 @@ def _previous(s: Store):
 def exclude_previous_picks(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
     prev, longest = _previous(s)
-    return RC.content_picks(s.profiles, s.catalog, prev, extra=longest)
+    return RC.content_picks(_profiles(s, "exclude_previous_picks"), s.catalog, prev, extra=longest)
 
 
 def _store_and_return(s: Store, picks: DataFrame, name: str) -> DataFrame:
@@ -92,7 +98,7 @@ def _picks(s: Store, name: str, previous=None, longest: int = 0) -> DataFrame:
     per-user top lists feed both the content and the neighbour branch, and
     the profiles feed every branch, so they are materialised instead of
     recomputed per branch."""
-    profiles = write_version(s.profiles, fresh_path(s.spark, f"{name}/profiles"))
+    profiles = _profiles(s, name)
     games = write_version(s.catalog, fresh_path(s.spark, f"{name}/games"))
     k = max(RC.CONTENT_PICKS, RC.NEIGHBOUR_TOP) + longest
     tops = write_version(RC.user_top_lists(profiles, games, k), fresh_path(s.spark, f"{name}/top_lists"))
@@ -121,4 +127,5 @@ def store_picks(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_nearest_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest users with candidate pairs proposed by MinHash LSH, for user
     bases too large for the exact pairing."""
-    return RC.nearest_users(Store(spark, base_dir).profiles, taste_pairs=RC.lsh_taste_pairs())
+    profiles = _profiles(Store(spark, base_dir), "approx_nearest_users")
+    return RC.nearest_users(profiles, taste_pairs=RC.lsh_taste_pairs())
