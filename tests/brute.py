@@ -1,4 +1,4 @@
-"""Plain-Python reference models of the recommender, used to check the
+"""Plain-Python models of the recommender, used to check the
 Spark jobs on small tables. They cross every user with every game and every
 other user, exactly as the definitions read."""
 

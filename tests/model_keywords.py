@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-import reference_parsers as RP
+import model_parsers as RP
 import regex
 
 ALLOWED = {"n", "vn", "v"}

@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
-import reference_parsers as RP
+import model_parsers as RP
 
 from ludus.operators import maintenance as M
 from ludus.operators import users as U

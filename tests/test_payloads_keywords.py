@@ -2,8 +2,8 @@
 models, row by row."""
 
 import pytest
-import reference_keywords as RK
-import reference_payloads as RPL
+import model_keywords as RK
+import model_payloads as RPL
 
 from ludus.operators import crawl as CR
 from ludus.operators import keywords as K

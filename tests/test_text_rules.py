@@ -4,7 +4,7 @@ small tables against plain-Python models."""
 from collections import Counter
 
 import pytest
-import reference_parsers as RP
+import model_parsers as RP
 from pyspark.sql import functions as F
 
 from ludus.functions import parse as P
