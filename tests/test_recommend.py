@@ -93,6 +93,7 @@ def test_recommend_refresh_excludes_previous(setup):
 
 
 def test_previous_picks_tokens(spark):
+    # Made-up stored pick lists for the test, with a junk token and a padded id.
     users = spark.createDataFrame([(1, "30,10,30,x,20"), (2, None), (3, ""), (4, " 5,6")], "uid long, recommend_games string")
     got = {r.uid: r.prev for r in RC.previous_picks(users).collect()}
     assert got == {1: [30, 10, 20], 2: [], 3: [], 4: [6]}
@@ -101,6 +102,7 @@ def test_previous_picks_tokens(spark):
 def test_salted_join_matches_plain_join(spark):
     from ludus.operators.salting import salted_join
 
+    # Made-up rows for the test, with one key holding most rows on both sides.
     left = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 5}") for i in range(60)], "lid long, k string")
     right = spark.createDataFrame([(j, "hot" if j % 2 else f"k{j % 5}") for j in range(40)], "rid long, k string")
     plain = sorted(tuple(r) for r in left.join(right, "k").select("lid", "rid").collect())

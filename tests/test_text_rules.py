@@ -1,5 +1,6 @@
 """Catalog and review text rules: hand-made edge cases, then every row of the
-small tables against plain-Python models."""
+small tables against plain-Python models. The edge-case strings below are made
+up for the tests."""
 
 from collections import Counter
 
