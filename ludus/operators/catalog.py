@@ -100,12 +100,18 @@ def first_crawls(game_rows: DataFrame) -> DataFrame:
 
 
 def catalog_import(game_rows: DataFrame) -> DataFrame:
-    """The typed games table: one row per appid, from its first crawl.
+    """The typed games table: one row per appid, from its first crawl (rows tied
+    on crawl time are taken in raw content order).
 
-    Deduplication runs on the raw text (a partial aggregate per appid), and only
-    the surviving rows are parsed.
+    Rows are parsed where they are read, in parallel with the scan; the first
+    crawl is then picked with ``min_by``, a partial aggregate, so an appid with
+    many crawls is reduced before the shuffle.
     """
-    return first_crawls(game_rows).select(*_typed_columns())
+    order = F.struct(F.col("crawled_at"), *[F.col(c) for c in RAW_CATALOG_COLUMNS if c != "appid"])
+    typed = game_rows.select(*_typed_columns(), order.alias("__order"))
+    rest = [c for c in GAMES_COLUMNS if c != "appid"]
+    best = typed.groupBy("appid").agg(F.min_by(F.struct(*rest), F.col("__order")).alias("__best"))
+    return best.select("appid", *[F.col("__best")[c].alias(c) for c in rest])
 
 
 def catalog_duplicates(game_rows: DataFrame) -> DataFrame:

@@ -22,8 +22,12 @@ class Store:
         self.spark = spark
         self.base_dir = base_dir
 
+    # Tables whose rows carry long text that every job parses.
+    TEXT_TABLES = (T.GAME_ROWS, T.REVIEW_ROWS, T.APP_DETAILS, T.REVIEW_PAGES)
+
     def raw(self, name: str) -> DataFrame:
-        return T.read_table(self.spark, self.base_dir, name)
+        df = T.read_table(self.spark, self.base_dir, name)
+        return T.spread(df) if name in self.TEXT_TABLES else df
 
     @property
     def game_rows(self) -> DataFrame:

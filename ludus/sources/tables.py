@@ -28,6 +28,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the session has cores,
+    so that expensive per-row parsing runs on every core. Tables already in
+    many splits (any large table) are returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def write_version(df: DataFrame, path: str) -> DataFrame:
     """Write one table version to a new location and return it read back.
 

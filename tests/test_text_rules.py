@@ -64,32 +64,45 @@ def test_vote_and_playtime(spark):
     assert [(r.v, r.d) for r in rows] == [(True, 0), (False, None), (False, None), (True, -5)]
 
 
+def _m(v):
+    return tuple(sorted(v.items())) if isinstance(v, dict) else (tuple(v) if isinstance(v, list) else v)
+
+
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_catalog_rows_match_model(spark, request, scale):
     s = Store(spark, request.getfixturevalue(scale))
-    raw = s.game_rows.collect()
-    typed = C.typed_catalog(s.game_rows).collect()
-    for r, t in zip(raw, typed):
-        assert t.price == RP.price(r.price)
-        assert t.release_date == RP.release_date(r.release_date)
-        assert t.popularity == RP.popularity(r.recommendations)
-        assert t.genres == RP.tags(r.genres) and t.categories == RP.tags(r.categories)
-        assert t.minimum_req == RP.requirements(r.minimum_req)
-        assert t.recommended_req == RP.requirements(r.recommended_req)
+    expected = Counter(
+        (
+            r.appid, r.crawled_at, RP.price(r.price), RP.release_date(r.release_date), RP.popularity(r.recommendations),
+            _m(RP.tags(r.genres)), _m(RP.tags(r.categories)),
+            _m(RP.requirements(r.minimum_req)), _m(RP.requirements(r.recommended_req)),
+        )
+        for r in s.game_rows.collect()
+    )
+    got = Counter(
+        (t.appid, t.crawled_at, t.price, t.release_date, t.popularity, _m(t.genres), _m(t.categories),
+         _m(t.minimum_req), _m(t.recommended_req))
+        for t in C.typed_catalog(s.game_rows).collect()
+    )
+    assert got == expected
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_review_rows_match_model(spark, request, scale):
     s = Store(spark, request.getfixturevalue(scale))
     raw = s.review_rows.collect()
-    typed = RV.typed_reviews(s.review_rows).collect()
-    for r, t in zip(raw, typed):
-        stripped = RP.strip_markup(r.review_text)
-        assert (t.comments, t.masked) == RP.mask(stripped)
-        assert t.positive == RP.vote(r.is_recommended)
-        assert t.duration == RP.playtime(r.playtime_forever)
-    kept = RV.drop_meaningless_reviews(RV.strip_review_markup(s.review_rows)).select("review_id", "text").collect()
     expected = Counter(
+        (r.appid, r.review_id, r.crawled_at) + RP.mask(RP.strip_markup(r.review_text))
+        + (RP.vote(r.is_recommended), RP.playtime(r.playtime_forever))
+        for r in raw
+    )
+    got = Counter(
+        (t.appid, t.review_id, t.crawled_at, t.comments, t.masked, t.positive, t.duration)
+        for t in RV.typed_reviews(s.review_rows).collect()
+    )
+    assert got == expected
+    kept = RV.drop_meaningless_reviews(RV.strip_review_markup(s.review_rows)).select("review_id", "text").collect()
+    kept_expected = Counter(
         (r.review_id, RP.strip_markup(r.review_text)) for r in raw if not RP.meaningless(RP.strip_markup(r.review_text))
     )
-    assert Counter((k.review_id, k.text) for k in kept) == expected
+    assert Counter((k.review_id, k.text) for k in kept) == kept_expected
