@@ -177,3 +177,15 @@ def platform_names(sep: str = ", "):
         F.when(F.col("platforms_mac"), F.lit("Mac")),
         F.when(F.col("platforms_linux"), F.lit("Linux")),
     )
+
+
+def price_change_history(game_rows: DataFrame) -> DataFrame:
+    """Per game and parsed price: when the price was first and last crawled and
+    how many crawls saw it. Re-crawls of a game show its price changes; the
+    grouping is a partial aggregate, so a game crawled very often stays cheap."""
+    priced = game_rows.select("appid", "crawled_at", P.parse_price(F.col("price")).alias("price"))
+    return priced.groupBy("appid", "price").agg(
+        F.min("crawled_at").alias("first_crawled"),
+        F.max("crawled_at").alias("last_crawled"),
+        F.count(F.lit(1)).cast("bigint").alias("crawls"),
+    )

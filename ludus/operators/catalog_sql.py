@@ -117,3 +117,15 @@ SELECT appid, crawled_at, recommendations,
        THEN TRY_CAST(split_part(trim(recommendations), '.', 1) AS BIGINT) END AS popularity
 FROM game_rows
 """
+
+PRICE_CHANGE_HISTORY_SQL = r"""
+WITH priced AS (
+  SELECT appid, crawled_at,
+    CASE WHEN lower(trim(price)) = 'free' THEN CAST(0 AS DECIMAL(10,2))
+         WHEN regexp_full_match(replace(trim(price), '$', ''), '[0-9]+(\.[0-9]{1,2})?')
+           THEN TRY_CAST(replace(trim(price), '$', '') AS DECIMAL(10,2)) END AS price
+  FROM game_rows
+)
+SELECT appid, price, min(crawled_at) AS first_crawled, max(crawled_at) AS last_crawled, count(*) AS crawls
+FROM priced GROUP BY appid, price
+"""

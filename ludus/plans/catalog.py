@@ -160,3 +160,7 @@ def pick_details(spark: SparkSession, base_dir: str) -> DataFrame:
 def picks_view(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
     return PK.picks_view(s.users, cards(s.catalog, s.vocabulary))
+
+
+def price_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.price_change_history(Store(spark, base_dir).game_rows)
