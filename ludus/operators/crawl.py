@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ludus.functions import parse as P
 from ludus.functions.text import is_blank, is_meaningless, let, null_if_missing, strip_markup
 from ludus.operators.catalog import GAMES_COLUMNS
-from ludus.operators.dedupe import first_per_key
+from ludus.operators.dedupe import earliest_per_key, first_per_key
 from ludus.sources.payloads import FLAT_REVIEW_COLUMNS, flatten_app_details, flatten_app_list, flatten_review_pages
 
 DEFAULT_SEED = 42
@@ -90,11 +90,8 @@ def type_flattened_games(flat: DataFrame) -> DataFrame:
 
 
 def first_fetch_per_appid(flat: DataFrame) -> DataFrame:
-    """Earliest fetched flattened row per appid. Maps are not orderable, so the
-    winner is chosen on (fetched_at, raw payload order) and joined back."""
-    keyed = flat.withColumn("__k", F.xxhash64(F.to_json(F.struct(*[c for c in flat.columns]))))
-    pick = first_per_key(keyed.select("appid", "fetched_at", "__k"), ["appid"], ["fetched_at", "__k"])
-    return keyed.join(pick, ["appid", "fetched_at", "__k"], "left_semi").dropDuplicates(["appid"]).drop("__k")
+    """Earliest fetched flattened row per appid."""
+    return earliest_per_key(flat, "appid", "fetched_at")
 
 
 def catalog_payload_ingest(catalog: DataFrame, app_details: DataFrame) -> DataFrame:

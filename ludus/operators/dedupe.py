@@ -26,3 +26,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     )
     best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
     return best.select(*keys, *[F.col("__best")[c].alias(c) for c in rest]).select(*df.columns)
+
+
+def earliest_per_key(df: DataFrame, key: str, time_col: str) -> DataFrame:
+    """One row per ``key``: the row with the smallest ``time_col``; rows tied on
+    time are told apart by a hash of their content. Works for any column types
+    (maps included) because only the (time, hash) pair is compared, and
+    ``min_by`` is a partial aggregate, so a key with many rows is reduced
+    map-side."""
+    rest = [c for c in df.columns if c != key]
+    order = F.struct(F.col(time_col), F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in rest]))))
+    best = df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), order).alias("__best"))
+    return best.select(key, *[F.col("__best")[c].alias(c) for c in rest])

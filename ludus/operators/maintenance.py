@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ludus.functions.text import is_blank
 from ludus.operators.catalog import GAMES_COLUMNS
-from ludus.operators.dedupe import first_per_key
+from ludus.operators.dedupe import earliest_per_key, first_per_key
 from ludus.operators.numbering import consecutive_index
 from ludus.operators.users import FACETS, canonicalize_labels
 
@@ -30,11 +30,8 @@ UNKNOWN_FACET = "unknown_facet"
 def merge_catalog(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored games unchanged plus, for each new appid of the typed batch, its
     earliest crawled row."""
-    fresh = batch.join(stored.select("appid"), "appid", "left_anti")
-    # Maps are not orderable: choose the winner on (crawled_at, content hash).
-    keyed = fresh.withColumn("__k", F.xxhash64(F.to_json(F.struct(*GAMES_COLUMNS))))
-    pick = first_per_key(keyed.select("appid", "crawled_at", "__k"), ["appid"], ["crawled_at", "__k"])
-    first = keyed.join(pick, ["appid", "crawled_at", "__k"], "left_semi").dropDuplicates(["appid"])
+    fresh = batch.join(stored.select("appid"), "appid", "left_anti").select(*GAMES_COLUMNS, "crawled_at")
+    first = earliest_per_key(fresh, "appid", "crawled_at")
     return stored.select(*GAMES_COLUMNS).unionByName(first.select(*GAMES_COLUMNS))
 
 

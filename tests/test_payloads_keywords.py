@@ -3,6 +3,7 @@ models, row by row."""
 
 import pytest
 import model_keywords as RK
+import model_parsers as RP
 import model_payloads as RPL
 
 from ludus.operators import crawl as CR
@@ -83,3 +84,41 @@ def test_tokens_of_mixed_text(spark):
     text = "这个游戏 Boss战很好玩，a great RPG! 5星"
     got = spark.createDataFrame([(text,)], "t string").select(K.review_tokens(F.col("t"))).first()[0]
     assert sorted(got) == sorted(RK.tokens(text))
+
+
+def _first_landings(store, clean):
+    pages = {}
+    for r in store.raw("review_pages").collect():
+        pages[r.page_id] = r
+    stored = {r.review_id for r in store.review_rows.select("review_id").collect()}
+    best = {}
+    for pid, r in pages.items():
+        for pos, rid, author, positive, playtime, text in RPL.flatten_page(r.payload):
+            if clean:
+                text = RP.strip_markup(text)
+                if RP.meaningless(text):
+                    continue
+            if not rid.strip() or rid in stored:
+                continue
+            key = (r.landed_at, pid, pos)
+            if rid not in best or key < best[rid][0]:
+                best[rid] = (key, (r.appid, rid, author, positive, playtime, text))
+    return {rid: v for rid, (_, v) in best.items()}
+
+
+def test_new_reviews_model(store):
+    expected = _first_landings(store, clean=False)
+    got = {
+        r.review_id: (r.appid, r.review_id, r.author_id, r.positive, r.playtime, r.review_text)
+        for r in CR.new_reviews(store.raw("review_pages"), store.review_rows).collect()
+    }
+    assert got == expected
+
+
+def test_review_page_ingest_model(store):
+    expected = _first_landings(store, clean=True)
+    got = {
+        r.review_id: (r.appid, r.review_id, r.author_id, r.positive, r.playtime, r.review_text)
+        for r in CR.review_page_ingest(store.raw("review_pages"), store.review_rows.select("review_id")).collect()
+    }
+    assert got == expected
