@@ -67,25 +67,34 @@ def normalize_requirements(game_rows: DataFrame) -> DataFrame:
     )
 
 
+def _typed_expressions() -> dict:
+    """Each typed games column and the expression that parses it from raw text."""
+    return {
+        "name": null_if_missing(F.col("name")),
+        "price": P.parse_price(F.col("price")),
+        "popularity": P.parse_popularity(F.col("recommendations")),
+        "metacritic": P.parse_metacritic(F.col("metacritic")),
+        "controller_support": null_if_missing(F.col("controller_support")),
+        "developers": null_if_missing(F.col("developers")),
+        "publishers": null_if_missing(F.col("publishers")),
+        **{c: P.parse_flag(F.col(c)) for c in PLATFORM_FLAGS},
+        "release_date": P.parse_release_date(F.col("release_date")),
+        "release_text": F.col("release_date"),
+        "minimum_req": P.parse_requirement_dict(F.col("minimum_req")),
+        "recommended_req": P.parse_requirement_dict(F.col("recommended_req")),
+        "categories": P.parse_tag_list(F.col("categories")),
+        "genres": P.parse_tag_list(F.col("genres")),
+        "header_image": null_if_missing(F.col("header_image")),
+    }
+
+
+# The raw column each typed column is parsed from.
+RAW_SOURCE = {"popularity": "recommendations", "release_text": "release_date"}
+
+
 def _typed_columns():
-    return [
-        F.col("appid").cast("bigint").alias("appid"),
-        null_if_missing(F.col("name")).alias("name"),
-        P.parse_price(F.col("price")).alias("price"),
-        P.parse_popularity(F.col("recommendations")).alias("popularity"),
-        P.parse_metacritic(F.col("metacritic")).alias("metacritic"),
-        null_if_missing(F.col("controller_support")).alias("controller_support"),
-        null_if_missing(F.col("developers")).alias("developers"),
-        null_if_missing(F.col("publishers")).alias("publishers"),
-        *[P.parse_flag(F.col(c)).alias(c) for c in PLATFORM_FLAGS],
-        P.parse_release_date(F.col("release_date")).alias("release_date"),
-        F.col("release_date").alias("release_text"),
-        P.parse_requirement_dict(F.col("minimum_req")).alias("minimum_req"),
-        P.parse_requirement_dict(F.col("recommended_req")).alias("recommended_req"),
-        P.parse_tag_list(F.col("categories")).alias("categories"),
-        P.parse_tag_list(F.col("genres")).alias("genres"),
-        null_if_missing(F.col("header_image")).alias("header_image"),
-    ]
+    exprs = _typed_expressions()
+    return [F.col("appid").cast("bigint").alias("appid")] + [exprs[c].alias(c) for c in GAMES_COLUMNS[1:]]
 
 
 def typed_catalog(game_rows: DataFrame) -> DataFrame:
@@ -93,6 +102,30 @@ def typed_catalog(game_rows: DataFrame) -> DataFrame:
     return game_rows.select(*_typed_columns(), "crawled_at")
 
 
+def catalog_columns(game_rows: DataFrame, columns) -> DataFrame:
+    """The typed games table restricted to ``columns``: one row per appid, from
+    its first crawl. Only the raw columns those need are read, so a report on
+    prices never scans descriptions or requirement text. Rows tied on crawl
+    time are taken in the order of those raw columns (either row is a valid
+    first crawl).
+
+    Rows are parsed where they are read, in parallel with the scan; the first
+    crawl is then picked with ``min_by``, a partial aggregate, so an appid with
+    many crawls is reduced before the shuffle.
+    """
+    columns = [c for c in GAMES_COLUMNS[1:] if c in set(columns)]
+    raw = [c for c in RAW_CATALOG_COLUMNS[1:] if c in {RAW_SOURCE.get(t, t) for t in columns}]
+    exprs = _typed_expressions()
+    order = F.struct(F.col("crawled_at"), *[F.col(c) for c in raw])
+    typed = game_rows.select(
+        F.col("appid").cast("bigint").alias("appid"), *[exprs[c].alias(c) for c in columns], order.alias("__order")
+    )
+    if not columns:
+        return typed.select("appid").distinct()
+    best = typed.groupBy("appid").agg(F.min_by(F.struct(*columns), F.col("__order")).alias("__best"))
+    return best.select("appid", *[F.col("__best")[c].alias(c) for c in columns])
+
+
 def first_crawls(game_rows: DataFrame) -> DataFrame:
     """The earliest crawled raw row of each appid (ties broken by content)."""
     raw = game_rows.select(*RAW_CATALOG_COLUMNS, "crawled_at")
@@ -101,17 +134,8 @@ def first_crawls(game_rows: DataFrame) -> DataFrame:
 
 def catalog_import(game_rows: DataFrame) -> DataFrame:
     """The typed games table: one row per appid, from its first crawl (rows tied
-    on crawl time are taken in raw content order).
-
-    Rows are parsed where they are read, in parallel with the scan; the first
-    crawl is then picked with ``min_by``, a partial aggregate, so an appid with
-    many crawls is reduced before the shuffle.
-    """
-    order = F.struct(F.col("crawled_at"), *[F.col(c) for c in RAW_CATALOG_COLUMNS if c != "appid"])
-    typed = game_rows.select(*_typed_columns(), order.alias("__order"))
-    rest = [c for c in GAMES_COLUMNS if c != "appid"]
-    best = typed.groupBy("appid").agg(F.min_by(F.struct(*rest), F.col("__order")).alias("__best"))
-    return best.select("appid", *[F.col("__best")[c].alias(c) for c in rest])
+    on crawl time are taken in raw content order)."""
+    return catalog_columns(game_rows, GAMES_COLUMNS[1:])
 
 
 def catalog_duplicates(game_rows: DataFrame) -> DataFrame:

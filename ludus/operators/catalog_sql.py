@@ -2,13 +2,20 @@
 tables registered as views under their own names. Used as an independent
 check of the Spark jobs."""
 
-# The typed columns the reports read, from the first crawl of each appid
-# (rows tied on crawl time are taken in content order, NULLs first).
-CATALOG_CORE_SQL = r"""
+
+def catalog_core_sql(tie_columns) -> str:
+    """The typed columns the reports read, from the first crawl of each appid;
+    rows tied on crawl time are taken in the order of ``tie_columns`` (the raw
+    columns the report reads), NULLs first."""
+    order = ", ".join(["crawled_at"] + [f"{c} NULLS FIRST" for c in tie_columns])
+    return CATALOG_CORE_TEMPLATE.replace("{order}", order)
+
+
+CATALOG_CORE_TEMPLATE = r"""
 WITH first_rows AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY appid ORDER BY crawled_at, name NULLS FIRST, price NULLS FIRST, recommendations NULLS FIRST, metacritic NULLS FIRST, controller_support NULLS FIRST, developers NULLS FIRST, publishers NULLS FIRST, platforms_windows NULLS FIRST, platforms_mac NULLS FIRST, platforms_linux NULLS FIRST, release_date NULLS FIRST, minimum_req NULLS FIRST, recommended_req NULLS FIRST, categories NULLS FIRST, genres NULLS FIRST, header_image NULLS FIRST
+      PARTITION BY appid ORDER BY {order}
     ) AS rn FROM game_rows
   ) WHERE rn = 1
 ), catalog AS (
@@ -33,7 +40,8 @@ WITH first_rows AS (
 )
 """
 
-PRICE_HISTOGRAM_SQL = CATALOG_CORE_SQL + r"""
+
+PRICE_HISTOGRAM_SQL = catalog_core_sql(["price"]) + r"""
 , bins AS (
   SELECT * FROM (VALUES (0, '[0,1)', 0, 1), (1, '[1,10)', 1, 10), (2, '[10,30)', 10, 30),
                         (3, '[30,60)', 30, 60), (4, '[60,100)', 60, 100), (5, '[100,inf)', 100, NULL))
@@ -47,16 +55,16 @@ SELECT bin, label, games, games = max(games) OVER () AS is_max, games = min(game
 FROM counts
 """
 
-POPULARITY_BY_YEAR_SQL = CATALOG_CORE_SQL + r"""
+POPULARITY_BY_YEAR_SQL = catalog_core_sql(["recommendations", "release_date"]) + r"""
 SELECT year_strict AS year, sum(coalesce(popularity, 0)) AS popularity
 FROM catalog WHERE year_strict IS NOT NULL GROUP BY year_strict
 """
 
-RELEASE_TREND_SQL = CATALOG_CORE_SQL + r"""
+RELEASE_TREND_SQL = catalog_core_sql(["release_date"]) + r"""
 SELECT year_loose AS year, count(*) AS games FROM catalog WHERE year_loose IS NOT NULL GROUP BY year_loose
 """
 
-PLATFORM_MIX_SQL = CATALOG_CORE_SQL + r"""
+PLATFORM_MIX_SQL = catalog_core_sql(["platforms_windows", "platforms_mac", "platforms_linux"]) + r"""
 , labelled AS (
   SELECT CASE WHEN NOT (platforms_windows OR platforms_mac OR platforms_linux) THEN '无平台支持'
          ELSE concat_ws(' + ', CASE WHEN platforms_windows THEN 'Windows' END,
@@ -73,11 +81,11 @@ TABLE_TOTALS_SQL = r"""
 SELECT (SELECT count(DISTINCT appid) FROM game_rows) AS games, (SELECT count(*) FROM site_users) AS users
 """
 
-POPULAR_GAMES_SQL = CATALOG_CORE_SQL + r"""
+POPULAR_GAMES_SQL = catalog_core_sql(["recommendations"]) + r"""
 SELECT appid, popularity FROM catalog WHERE popularity IS NOT NULL AND popularity >= 0
 """
 
-POPULAR_POOL_SQL = CATALOG_CORE_SQL + r"""
+POPULAR_POOL_SQL = catalog_core_sql(["recommendations"]) + r"""
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY coalesce(popularity, 0) DESC, appid) AS INTEGER) AS rank,
          appid, coalesce(popularity, 0) AS popularity
@@ -85,7 +93,7 @@ SELECT * FROM (
 ) WHERE rank <= 50
 """
 
-CATALOG_PAGE_SQL = CATALOG_CORE_SQL + r"""
+CATALOG_PAGE_SQL = catalog_core_sql(["name", "price"]) + r"""
 SELECT appid, name, price, CAST(ceil((SELECT count(*) FROM catalog) / 20.0) AS INTEGER) AS total_pages
 FROM catalog ORDER BY appid LIMIT 20
 """

@@ -15,6 +15,9 @@ from ludus.sources import tables as T
 # Store page address; a game's page is this prefix followed by its appid.
 STORE_URL_PREFIX = "https://store.example.com/app"
 
+# Catalog columns a game card shows.
+CARD_COLUMNS = ["name", "price", *C.PLATFORM_FLAGS, "categories", "genres", "header_image"]
+
 
 def normalize_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.normalize_prices(Store(spark, base_dir).game_rows)
@@ -53,16 +56,16 @@ def catalog_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def popular_games(spark: SparkSession, base_dir: str, threshold: int = 0) -> DataFrame:
-    return C.popular_games(Store(spark, base_dir).catalog, threshold)
+    return C.popular_games(Store(spark, base_dir).catalog_of("popularity"), threshold)
 
 
 def catalog_page(spark: SparkSession, base_dir: str, page: int = 1, size: int = 20) -> DataFrame:
-    return C.catalog_page(Store(spark, base_dir).catalog, page, size)
+    return C.catalog_page(Store(spark, base_dir).catalog_of("name", "price"), page, size)
 
 
 def catalog_cards(spark: SparkSession, base_dir: str, url_prefix: str = STORE_URL_PREFIX) -> DataFrame:
     s = Store(spark, base_dir)
-    return cards(s.catalog, s.vocabulary, url_prefix)
+    return cards(s.catalog_of(*CARD_COLUMNS), s.vocabulary, url_prefix)
 
 
 def cards(games: DataFrame, vocabulary: DataFrame, url_prefix: str = STORE_URL_PREFIX) -> DataFrame:
@@ -95,19 +98,19 @@ def cards(games: DataFrame, vocabulary: DataFrame, url_prefix: str = STORE_URL_P
 
 
 def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.price_histogram(Store(spark, base_dir).catalog)
+    return R.price_histogram(Store(spark, base_dir).catalog_of("price"))
 
 
 def popularity_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.popularity_by_year(Store(spark, base_dir).catalog)
+    return R.popularity_by_year(Store(spark, base_dir).catalog_of("popularity", "release_text"))
 
 
 def release_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.release_trend(Store(spark, base_dir).catalog)
+    return R.release_trend(Store(spark, base_dir).catalog_of("release_text"))
 
 
 def platform_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.platform_mix(Store(spark, base_dir).catalog)
+    return R.platform_mix(Store(spark, base_dir).catalog_of(*C.PLATFORM_FLAGS))
 
 
 def table_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,7 +119,7 @@ def table_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.approx_price_quantiles(Store(spark, base_dir).catalog)
+    return R.approx_price_quantiles(Store(spark, base_dir).catalog_of("price", "genres"))
 
 
 def profile_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,12 +157,12 @@ def picks_page(spark: SparkSession, base_dir: str, page: int = 1, size: int = 20
 
 def pick_details(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
-    return PK.pick_details(s.users, s.catalog)
+    return PK.pick_details(s.users, s.catalog_of("name", "price", "genres"))
 
 
 def picks_view(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
-    return PK.picks_view(s.users, cards(s.catalog, s.vocabulary))
+    return PK.picks_view(s.users, cards(s.catalog_of(*CARD_COLUMNS), s.vocabulary))
 
 
 def price_change_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def replace_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def audit_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
-    return M.audit_tables(s.catalog, s.reviews, s.users, s.preferences)
+    return M.audit_tables(s.catalog_of("name"), s.reviews, s.users, s.preferences)
 
 
 def table_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

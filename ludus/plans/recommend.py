@@ -17,9 +17,18 @@ def _profiles(s: Store, name: str) -> DataFrame:
     return write_version(s.profiles, fresh_path(s.spark, f"{name}/profiles"))
 
 
+# Catalog columns the recommender reads.
+SCORING_COLUMNS = ["genres", "categories", "platforms_windows", "platforms_mac", "platforms_linux", "price", "popularity"]
+
+
+def _games(s: Store, name: str) -> DataFrame:
+    """The catalog columns scoring reads, written once for the same reason."""
+    return write_version(s.catalog_of(*SCORING_COLUMNS), fresh_path(s.spark, f"{name}/games"))
+
+
 def _scores_input(spark, base_dir, name="scores"):
     s = Store(spark, base_dir)
-    return _profiles(s, name), s.catalog
+    return _profiles(s, name), _games(s, name)
 
 
 def genre_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +75,7 @@ def neighbour_picks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def popular_pool(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RC.popular_ranking(Store(spark, base_dir).catalog, RC.POPULAR_POOL)
+    return RC.popular_ranking(Store(spark, base_dir).catalog_of("popularity"), RC.POPULAR_POOL)
 
 
 def popular_picks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,7 +92,8 @@ def _previous(s: Store):
 def exclude_previous_picks(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
     prev, longest = _previous(s)
-    return RC.content_picks(_profiles(s, "exclude_previous_picks"), s.catalog, prev, extra=longest)
+    name = "exclude_previous_picks"
+    return RC.content_picks(_profiles(s, name), _games(s, name), prev, extra=longest)
 
 
 def _store_and_return(s: Store, picks: DataFrame, name: str) -> DataFrame:
@@ -99,7 +109,7 @@ def _picks(s: Store, name: str, previous=None, longest: int = 0) -> DataFrame:
     the profiles feed every branch, so they are materialised instead of
     recomputed per branch."""
     profiles = _profiles(s, name)
-    games = write_version(s.catalog, fresh_path(s.spark, f"{name}/games"))
+    games = _games(s, name)
     k = max(RC.CONTENT_PICKS, RC.NEIGHBOUR_TOP) + longest
     tops = write_version(RC.user_top_lists(profiles, games, k), fresh_path(s.spark, f"{name}/top_lists"))
     near = write_version(RC.nearest_users(profiles), fresh_path(s.spark, f"{name}/nearest"))

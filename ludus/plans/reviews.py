@@ -47,7 +47,7 @@ def reviews_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def game_review_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
-    return RV.game_review_summary(s.reviews, s.catalog)
+    return RV.game_review_summary(s.reviews, s.catalog_of("name"))
 
 
 def approx_game_reviewers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -58,6 +58,11 @@ class Store:
         """The typed games table (first crawl of each appid)."""
         return C.catalog_import(self.game_rows)
 
+    def catalog_of(self, *columns: str) -> DataFrame:
+        """The typed games table with only ``columns`` (plus appid); only the raw
+        columns they are parsed from are read."""
+        return C.catalog_columns(self.game_rows, columns)
+
     @cached_property
     def reviews_with_rejects(self) -> DataFrame:
         return RV.review_import_with_rejects(self.review_rows, self.game_rows.select("appid"))
