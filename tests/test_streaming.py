@@ -90,3 +90,22 @@ def test_preference_replace_any_batching(spark, sf001, scratch):
     cols = ["user_id", "prefer", "value"]
     assert spark_rows(got.select(*cols)) == spark_rows(expected.select(*cols))
     assert got.select("p_id").distinct().count() == got.count()
+
+
+def test_review_counts_across_restarts(spark, sf001, scratch):
+    s = Store(spark, sf001)
+    pages = s.raw(T.REVIEW_PAGES)
+    landing = os.path.join(scratch, "landing")
+    sink = os.path.join(scratch, "sink")
+    stored = s.review_rows.select("review_id").where(F.col("review_id").isNotNull())
+    counts_path, counts_ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "counts_ckpt")
+    _land(pages.where(F.col("page_id") % 2 == 0), landing, 2)
+    SI.review_ingest(_stream(spark, landing, pages.schema), stored, sink, os.path.join(scratch, "ckpt"))
+    SI.review_counts(sink, counts_path, counts_ckpt)
+    _land(pages.where(F.col("page_id") % 2 == 1), landing, 2)
+    SI.review_ingest(_stream(spark, landing, pages.schema), stored, sink, os.path.join(scratch, "ckpt"))
+    got = SI.review_counts(sink, counts_path, counts_ckpt)
+    expected = CR.review_page_ingest(pages, stored).groupBy("appid", "positive").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews")
+    )
+    assert spark_rows(got) == spark_rows(expected)
