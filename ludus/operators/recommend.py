@@ -460,6 +460,19 @@ def nearest_users(profiles: DataFrame, n: int = NEIGHBOURS, taste_pairs=None) ->
     )
 
 
+def candidate_similarity(pairs: DataFrame, tastes: DataFrame) -> DataFrame:
+    """(t1, t2, similarity) for given taste pairs only, from their value sets:
+    the same single-division sum of three Jaccard indices as the exact path."""
+    a = tastes.select(F.col("sid").alias("t1"), *[F.col(f).alias(f"a{f}") for f in "gcp"])
+    b = tastes.select(F.col("sid").alias("t2"), *[F.col(f).alias(f"b{f}") for f in "gcp"])
+    joined = pairs.join(a, "t1").join(b, "t2")
+    i = {f: F.size(F.array_intersect(f"a{f}", f"b{f}")).cast("bigint") for f in "gcp"}
+    u = {f: F.when(i[f] > 0, F.size(F.array_union(f"a{f}", f"b{f}"))).otherwise(F.lit(1)).cast("bigint") for f in "gcp"}
+    num = i["g"] * u["c"] * u["p"] + i["c"] * u["g"] * u["p"] + i["p"] * u["g"] * u["c"]
+    den = u["g"] * u["c"] * u["p"]
+    return joined.select("t1", "t2", (num / den).cast("double").alias("similarity"))
+
+
 def lsh_taste_pairs(num_hash_tables: int = 8, max_distance: float = 0.9, seed: int = DEFAULT_SEED):
     """A ``taste_pairs`` function for very many distinct tastes: MinHash LSH on
     the set of (facet, value) tokens proposes candidate pairs (tastes whose
@@ -486,8 +499,7 @@ def lsh_taste_pairs(num_hash_tables: int = 8, max_distance: float = 0.9, seed: i
         cand = model.approxSimilarityJoin(vectors, vectors, max_distance, distCol="d").select(
             F.col("datasetA.sid").alias("t1"), F.col("datasetB.sid").alias("t2")
         )
-        exact = taste_similarity(tastes)
-        return exact.join(cand, ["t1", "t2"], "left_semi")
+        return candidate_similarity(cand, tastes).where(F.col("similarity") > 0)
 
     return pairs
 

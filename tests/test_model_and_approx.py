@@ -71,3 +71,11 @@ def test_lsh_neighbours_close_to_exact(spark, sf001):
     assert approx.keys() == exact.keys()
     same = sum(1 for k in exact if abs(exact[k] - approx[k]) < 1e-12)
     assert same >= 0.9 * len(exact)
+
+
+def test_candidate_similarity_equals_exact_pairs(spark, sf001):
+    tastes, _members = RC.taste_signatures(Store(spark, sf001).profiles)
+    exact = RC.taste_similarity(tastes)
+    scored = RC.candidate_similarity(exact.select("t1", "t2"), tastes)
+    got = {(r.t1, r.t2): r.similarity for r in scored.collect()}
+    assert got == {(r.t1, r.t2): r.similarity for r in exact.collect()}
