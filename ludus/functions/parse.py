@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ludus.functions.text import WS_CLASS, is_blank, utrim
+from ludus.functions.text import is_blank, utrim
 
 # English month abbreviations accepted in "MMM d, yyyy" dates.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"

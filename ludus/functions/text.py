@@ -15,9 +15,6 @@ MASK_PLACEHOLDER = "[内容已过滤]"
 # Longest review text kept, in code points, before the noise tests run.
 MAX_REVIEW_CHARS = 500
 
-# Characters that form "character art" when 10 or more follow each other.
-ART_CHARS = ".-_=+*#@"
-
 
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and hand it to ``body``, which may use it many

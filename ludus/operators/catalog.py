@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ludus.functions import parse as P
 from ludus.functions.text import null_if_missing
-from ludus.operators.dedupe import first_per_key
 
 RAW_CATALOG_COLUMNS = [
     "appid", "name", "price", "recommendations", "metacritic", "controller_support",
@@ -126,12 +125,6 @@ def catalog_columns(game_rows: DataFrame, columns) -> DataFrame:
     return best.select("appid", *[F.col("__best")[c].alias(c) for c in columns])
 
 
-def first_crawls(game_rows: DataFrame) -> DataFrame:
-    """The earliest crawled raw row of each appid (ties broken by content)."""
-    raw = game_rows.select(*RAW_CATALOG_COLUMNS, "crawled_at")
-    return first_per_key(raw, ["appid"], ["crawled_at"])
-
-
 def catalog_import(game_rows: DataFrame) -> DataFrame:
     """The typed games table: one row per appid, from its first crawl (rows tied
     on crawl time are taken in raw content order)."""

@@ -30,10 +30,6 @@ from ludus.operators.salting import salted_join
 
 # Points per matching feature kind.
 SCORE_WEIGHTS = {"genre": 2, "category": 2, "platform": 3, "price": 2}
-# Platform preference values that score, named after the catalog's flag columns.
-PLATFORM_VALUES = ["platforms_windows", "platforms_mac", "platforms_linux"]
-# Price tiers that score.
-PRICE_TIERS = ["free", "low", "medium", "high"]
 
 CONTENT_PICKS = 7
 NEIGHBOURS = 3

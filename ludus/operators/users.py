@@ -85,8 +85,3 @@ def localize_labels(preferences: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return preferences.join(vocab, ["prefer", "value"], "left").select(
         "p_id", "user_id", "prefer", "value", F.coalesce("shown", "value").alias("label")
     )
-
-
-def localize_tags(tags, facet: str, vocabulary_map):
-    """Translate an array of stored tag values through a ``map<value,label>``."""
-    return F.transform(tags, lambda t: F.coalesce(F.element_at(vocabulary_map, t), t))

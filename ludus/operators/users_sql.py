@@ -44,8 +44,6 @@ FROM labels x LEFT JOIN (
 ) v ON v.facet = x.facet AND v.label = x.label
 """
 
-TABLE_USERS_SQL = r"""SELECT count(*) AS users FROM site_users"""
-
 PICKS_PAGE_SQL = r"""
 WITH toks AS (
   SELECT uid, list_filter(list_distinct_ordered, lambda t: regexp_full_match(t, '[0-9]+')) AS ids
