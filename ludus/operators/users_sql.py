@@ -59,3 +59,16 @@ SELECT uid, CAST(i AS INTEGER) AS position, CAST(ids[i] AS BIGINT) AS appid,
 FROM toks, LATERAL (SELECT unnest(range(1, len(ids) + 1)) AS i)
 WHERE i <= 20
 """
+
+USER_DASHBOARD_SQL = r"""
+SELECT u.uid,
+  CAST(25 * coalesce(f.n, 0) AS INTEGER) AS pref_score,
+  CAST((CASE WHEN u.age > 0 THEN 50 ELSE 0 END)
+    + (CASE WHEN u.gender IS NOT NULL AND regexp_replace(u.gender, '\s', '', 'g') <> '' THEN 50 ELSE 0 END) AS INTEGER)
+    AS profile_score,
+  (SELECT count(DISTINCT appid) FROM game_rows) AS game_count,
+  (SELECT count(*) FROM site_users) AS user_count
+FROM site_users u LEFT JOIN (
+  SELECT user_id, count(DISTINCT prefer) AS n FROM user_preferences WHERE prefer IS NOT NULL GROUP BY user_id
+) f ON f.user_id = u.uid
+"""
