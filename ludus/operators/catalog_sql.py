@@ -137,3 +137,22 @@ WITH priced AS (
 SELECT appid, price, min(crawled_at) AS first_crawled, max(crawled_at) AS last_crawled, count(*) AS crawls
 FROM priced GROUP BY appid, price
 """
+
+NORMALIZE_PRICES_SQL = r"""
+SELECT appid, crawled_at, price AS price_text,
+  CASE WHEN lower(trim(price)) = 'free' THEN CAST(0 AS DECIMAL(10,2))
+       WHEN regexp_full_match(replace(trim(price), '$', ''), '[0-9]+(\.[0-9]{1,2})?')
+         THEN TRY_CAST(replace(trim(price), '$', '') AS DECIMAL(10,2)) END AS price
+FROM game_rows
+"""
+
+NORMALIZE_RELEASE_DATES_SQL = r"""
+SELECT appid, crawled_at, release_date AS release_text,
+  CASE WHEN regexp_full_match(trim(release_date),
+                              '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}, [0-9]{4}')
+         THEN CAST(try_strptime(trim(release_date), '%b %d, %Y') AS DATE)
+       WHEN regexp_full_match(trim(release_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(trim(release_date), '%Y-%m-%d') AS DATE)
+  END AS release_date
+FROM game_rows
+"""
