@@ -39,7 +39,7 @@ REMEMBERED_WORDS = 250_000
 # Characters of text whose new words are merged together.
 GROUP_CHARS = 2_000_000
 # Unicode white space, as the split pattern means it.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _char_class(major: str) -> str:
