@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludus.llm.shingles import shingle_set, word_hashes
 from ludus.session import fresh_path
 from ludus.sources.tables import read_table, write_version
 
@@ -91,6 +92,13 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, x))))
 
 
+@F.pandas_udf("long")
+def _least_shingle(texts: pd.Series) -> pd.Series:
+    """The least hash among a text's runs of five words, which near copies mostly share."""
+    sets = (shingle_set(words, 5) for words in word_hashes(texts))
+    return pd.Series([int(found[0] >> np.uint64(1)) if len(found) else -1 for found in sets], dtype="int64")
+
+
 def _counted(docs: DataFrame, terms_of) -> DataFrame:
     """(term, toxic, clean): in how many toxic and clean documents each term occurs."""
 
@@ -152,8 +160,10 @@ def learn_lexicon(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     spark = labelled.sparkSession
     usable = labelled.where("text is not null and toxic in (0, 1)").select("id", "text", F.col("toxic").cast("int"))
     share = min(1.0, max_documents / max(1, usable.count()))
+    sampled = usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < round(share * 1_000_000))
+    # Copies of one text would make all its words look like evidence; most of them share this hash.
     sample = write_version(
-        usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < round(share * 1_000_000)),
+        sampled.withColumn("copy_of", _least_shingle("text")).dropDuplicates(["copy_of", "toxic"]),
         fresh_path(spark, "toxicity-sample"),
     )
     kinds = dict(sample.groupBy("toxic").count().collect())
@@ -172,17 +182,6 @@ def learn_lexicon(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     weights = _select([tuple(r) for r in stems], toxic, clean)
     weights = dict(sorted(weights.items(), key=lambda w: (-w[1], w[0]))[:MAX_ENTRIES])
 
-    # An entry stays if it is the strongest sign in some toxic documents; words
-    # that merely stand in the same, perhaps copied, texts go.
-    plain = Scorer(Lexicon(weights))
-
-    def strongest(text: str) -> list[str]:
-        hits = plain.hits(text)
-        return [text[slice(*max(hits, key=lambda h: (h[2], -h[0]))[:2])]] if hits else []
-
-    leading = {r["term"] for r in _counted(sample, strongest).where("toxic >= 2").collect()}
-    weights = {term: weight for term, weight in weights.items() if term in leading}
-
     # Two-word phrases that hold an entry but occur in clean documents.
     plain = Scorer(Lexicon(weights))
 
