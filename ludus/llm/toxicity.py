@@ -92,7 +92,6 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, x))))
 
 
-@F.pandas_udf("long")
 def _least_shingle(texts: pd.Series) -> pd.Series:
     """The least hash among a text's runs of five words, which near copies mostly share."""
     sets = (shingle_set(words, 5) for words in word_hashes(texts))
@@ -163,7 +162,7 @@ def learn_lexicon(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     sampled = usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < round(share * 1_000_000))
     # Copies of one text would make all its words look like evidence; most of them share this hash.
     sample = write_version(
-        sampled.withColumn("copy_of", _least_shingle("text")).dropDuplicates(["copy_of", "toxic"]),
+        sampled.withColumn("copy_of", F.pandas_udf(_least_shingle, "long")("text")).dropDuplicates(["copy_of", "toxic"]),
         fresh_path(spark, "toxicity-sample"),
     )
     kinds = dict(sample.groupBy("toxic").count().collect())
