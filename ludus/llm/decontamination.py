@@ -159,7 +159,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without those that contain a benchmark item. Rows with a NULL id are kept."""
     found = benchmark_matches(docs, benchmark, id_col, text_col).select(F.col("id").alias(id_col)).distinct()
-    return docs.join(found, id_col, "left_anti").select(*docs.columns)
+    return docs.join(found.hint("merge"), id_col, "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

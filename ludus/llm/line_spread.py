@@ -91,7 +91,7 @@ def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         fresh_path(docs.sparkSession, "boilerplate-places"),
     ).select(F.col("id").alias("__id"), F.col("places").alias("__places"))
     text = F.when(F.col("__places").isNull(), F.col(text_col)).otherwise(_without(F.col(text_col), F.col("__places")))
-    joined = docs.join(places, F.col(id_col) == F.col("__id"), "left")
+    joined = docs.join(places.hint("merge"), F.col(id_col) == F.col("__id"), "left")
     return (
         joined.withColumn(text_col, text)
         .where(F.col("__places").isNull() | (F.trim(F.regexp_replace(text_col, r"\s+", " ")) != ""))
@@ -105,7 +105,7 @@ def line_deduplication(spark: SparkSession, base_dir: str) -> DataFrame:
     ``text`` is empty where nothing is left, and NULL where it was NULL."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "text")
     places = write_version(boilerplate_places(docs), fresh_path(spark, "boilerplate-places"))
-    return docs.join(places.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    return docs.join(places.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left").select(
         "doc_id", F.coalesce(F.size("places"), F.lit(0)).alias("lines_removed"),
         F.when(F.col("places").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("places"))).alias("text"),
     )

@@ -29,10 +29,12 @@ from ludus.llm.shingles import mix, shingle_set, word_hashes
 from ludus.session import fresh_path
 from ludus.sources.tables import read_table, write_version
 
-# At a similarity of 0.85, 16 bands of 4 rows miss a pair once in 130,000 times;
-# at 0.8, 24 bands miss one in 370,000.
-BINS = 64
-ROWS = 4
+# Long bands keep apart texts that merely share a passage: at a similarity of 0.4,
+# one pair in 40 meets in a band. At 0.85, 40 bands miss a pair once in 300,000
+# times, and at 0.8, 64 bands once in 130,000.
+ROWS = 8
+BANDS = 40
+MORE_BANDS = 64
 # Rounds of pivots before all pairs that are left across groups are compared.
 PIVOT_ROUNDS = 4
 
@@ -147,7 +149,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    bins = BINS if percent >= 85 else BINS * 3 // 2
+    bins = ROWS * (BANDS if percent >= 85 else MORE_BANDS)
     sketches = write_version(_sketches(texts, width, bins), fresh_path(spark, "sketches"))
     linked = sketches.where("n_shingles > 0 and id is not null")
     copies = write_version(
@@ -206,7 +208,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` without those that are near duplicates of a document with a smaller id."""
     groups = near_duplicate_groups(docs, id_col, text_col, width, percent)
     extra = groups.where("id != component_id").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(extra, id_col, "left_anti").select(*docs.columns)
+    return docs.join(extra.hint("merge"), id_col, "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
