@@ -18,11 +18,12 @@ MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 PRICE_TYPE = "decimal(10,2)"
 
 # One quoted Python string token, single or double quoted, with backslash escapes.
-QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+# Repetitions are possessive: they never backtrack, so long texts need no deep stack.
+QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _S = r"\s*"
-LIST_LITERAL = rf"^\[{_S}(?:(?:{QUOTED}){_S}(?:,{_S}(?:{QUOTED}){_S})*,?{_S})?\]$"
+LIST_LITERAL = rf"^\[{_S}(?:(?:{QUOTED}){_S}(?:,{_S}(?:{QUOTED}){_S})*+,?{_S})?\]$"
 _PAIR = rf"(?:{QUOTED}){_S}:{_S}(?:{QUOTED})"
-DICT_LITERAL = rf"^\{{{_S}{_PAIR}{_S}(?:,{_S}{_PAIR}{_S})*,?{_S}\}}$"
+DICT_LITERAL = rf"^\{{{_S}{_PAIR}{_S}(?:,{_S}{_PAIR}{_S})*+,?{_S}\}}$"
 
 _JSON_OPTIONS = {"allowUnquotedControlChars": "true", "mode": "PERMISSIVE"}
 
@@ -126,13 +127,13 @@ def decode_quoted_tokens(tokens: Column) -> Column:
 def parse_tag_list(raw: Column) -> Column:
     """Genre or category text → array of tags.
 
-    NULL or blank → empty. A bracketed list of quoted strings gives those strings.
+    NULL or blank → empty. A bracketed list of quoted strings gives those that are not empty.
     Any other text: drop ``[``/``]``, split on commas and line breaks, trim each
     piece, remove surrounding quote characters and drop empty pieces.
     """
     t = utrim(raw)
     tokens = F.regexp_extract_all(t, F.lit(QUOTED), 0)
-    literal = decode_quoted_tokens(tokens)
+    literal = F.filter(decode_quoted_tokens(tokens), lambda tag: tag != "")
     pieces = F.split(F.regexp_replace(t, r"[\[\]]", ""), r",|\r\n|\n|\r")
     cleaned = F.transform(pieces, lambda p: F.regexp_replace(utrim(p), r"^['\"]+|['\"]+$", ""))
     loose = F.filter(cleaned, lambda p: p != "")

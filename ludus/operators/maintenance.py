@@ -103,13 +103,17 @@ def update_users(users: DataFrame, edits: DataFrame, as_of: datetime = DEFAULT_A
     return joined.select(*cols), rejected
 
 
+def names_unknown_facet(selections: str):
+    """Whether a submission names a facet outside the four; one without selections does not."""
+    return F.coalesce(F.exists(selections, lambda e: e["facet"].isNull() | ~e["facet"].isin(*FACETS)), F.lit(False))
+
+
 def replace_preferences(preferences: DataFrame, submissions: DataFrame, vocabulary: DataFrame):
     """(next preferences, rejects). A submission with a facet outside the four is
     rejected whole; each user's accepted submission with the highest seq
     replaces all of that user's rows (labels mapped to stored values, distinct
     (facet, value) pairs). New rows get fresh p_ids above every existing one."""
-    facets = submissions.select("seq", F.transform("selections", lambda e: e["facet"]).alias("__f"))
-    bad = facets.where(F.exists("__f", lambda f: f.isNull() | ~f.isin(*FACETS))).select("seq")
+    bad = submissions.where(names_unknown_facet("selections")).select("seq")
     rejected = submissions.join(bad, "seq", "left_semi").withColumn("reason", F.lit(UNKNOWN_FACET))
     good = submissions.join(bad, "seq", "left_anti")
     winner = first_per_key(good.select("user_id", "seq"), ["user_id"], [F.col("seq") * -1])

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludus.session import fresh_path
+from ludus.sources.tables import write_version
+
 
 def consecutive_index(df: DataFrame, order: Sequence[str], name: str = "idx", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, … following ``order`` (which must be unique)."""
@@ -22,6 +25,9 @@ def consecutive_index(df: DataFrame, order: Sequence[str], name: str = "idx", pa
         "*", F.spark_partition_id().alias("__pid"),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("__local"),
     )
+    # Range bounds come from a sample, so a second evaluation could deal the rows
+    # differently: both the counts and the rows are read from one written table.
+    tagged = write_version(tagged, fresh_path(df.sparkSession, "numbered"))
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: a bounded table.
     offsets = counts.select(

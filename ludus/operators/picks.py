@@ -13,7 +13,7 @@ def parsed_picks(users: DataFrame) -> DataFrame:
     on commas, first occurrence of each token kept, then only all-digit tokens,
     numbered from 1. Parsing is per row; no shuffle."""
     tokens = F.array_distinct(F.split(F.col("recommend_games"), ","))
-    digits = F.filter(tokens, lambda t: t.rlike("^[0-9]+$"))
+    digits = F.filter(tokens, lambda t: t.rlike(r"^[0-9]+\z"))
     per_user = users.where(F.col("recommend_games").isNotNull()).select("uid", digits.alias("ids"))
     return per_user.select(
         "uid", F.ceil(F.size("ids") / F.lit(PAGE_SIZE)).cast("int").alias("total_pages"),

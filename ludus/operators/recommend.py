@@ -604,7 +604,7 @@ def merge_picks(content: DataFrame, neighbour: DataFrame, popular: DataFrame) ->
 def previous_picks(users: DataFrame) -> DataFrame:
     """(uid, prev): the distinct all-digit tokens of each user's stored list."""
     tokens = F.split(F.coalesce(F.col("recommend_games"), F.lit("")), ",")
-    ids = F.transform(F.filter(tokens, lambda t: t.rlike("^[0-9]+$")), lambda t: t.try_cast("bigint"))
+    ids = F.transform(F.filter(tokens, lambda t: t.rlike(r"^[0-9]+\z")), lambda t: t.try_cast("bigint"))
     return users.select("uid", F.array_distinct(F.filter(ids, _not_null)).alias("prev"))
 
 

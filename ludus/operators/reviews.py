@@ -149,11 +149,11 @@ def game_review_summary(reviews: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def approx_game_reviewers(review_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-blank authors per game (HyperLogLog++ sketches,
-    merged across tasks, so the hot game costs no more than any other)."""
+def approx_game_reviewers(review_rows: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct non-blank authors per game (HyperLogLog sketches,
+    merged across tasks; small games have small sketches that count exactly)."""
     return (
         review_rows.where(~is_blank(F.col("author_id")))
         .groupBy("appid")
-        .agg(F.approx_count_distinct("author_id", rsd).cast("double").alias("approx_authors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", F.lit(sketch_bits))).cast("double").alias("approx_authors"))
     )

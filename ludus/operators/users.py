@@ -41,12 +41,12 @@ def user_dashboard(users: DataFrame, preferences: DataFrame, totals: DataFrame)
 def user_profiles(preferences: DataFrame) -> DataFrame:
     """One taste profile per user with preference rows: sorted distinct genres,
     categories and platforms, and the price tier of the highest ``p_id`` price
-    row (``medium`` when there is none)."""
+    row (``medium`` when there is none or it holds no value)."""
 
     def facet_list(name):
         return F.array_sort(F.collect_set(F.when(F.col("prefer") == name, F.col("value"))))
 
-    price_row = F.when((F.col("prefer") == "price") & F.col("value").isNotNull(), F.struct("p_id", "value"))
+    price_row = F.when((F.col("prefer") == "price"), F.struct("p_id", "value"))
     return preferences.groupBy(F.col("user_id").alias("uid")).agg(
         facet_list("genre").alias("genres"),
         facet_list("category").alias("categories"),

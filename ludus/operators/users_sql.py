@@ -19,7 +19,7 @@ SELECT user_id AS uid,
   coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prefer = 'genre' AND value IS NOT NULL))), []) AS genres,
   coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prefer = 'category' AND value IS NOT NULL))), []) AS categories,
   coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prefer = 'platform' AND value IS NOT NULL))), []) AS platforms,
-  coalesce(arg_max(value, p_id) FILTER (WHERE prefer = 'price' AND value IS NOT NULL), 'medium') AS price_tier
+  coalesce(arg_max_null(value, p_id) FILTER (WHERE prefer = 'price'), 'medium') AS price_tier
 FROM user_preferences GROUP BY user_id
 """
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ludus.operators import keywords as K
 from ludus.operators import reviews as RV
 from ludus.plans.store import Store
+from ludus.session import fresh_path
+from ludus.sources.tables import write_version
 
 
 def strip_review_markup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,7 +33,8 @@ def review_import(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reviews_of_known_games(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
-    kept, _orphans = RV.reviews_of_known_games(s.review_rows, s.game_rows.select("appid"))
+    kept, orphans = RV.reviews_of_known_games(s.review_rows, s.game_rows.select("appid"))
+    write_version(orphans, fresh_path(spark, "review-orphans"))
     return kept
 
 

@@ -45,8 +45,8 @@ def landed_stream(spark: SparkSession, base_dir: str, name: str, max_files: int
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> int | None:
-    """Run ``handler`` over everything landed so far; return the last batch id."""
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Run ``handler`` over everything landed so far."""
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -54,8 +54,18 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> int | None:
         .start()
     )
     query.awaitTermination()
-    progress = query.lastProgress
-    return None if progress is None else progress.get("batchId")
+
+
+def _newest(spark: SparkSession, folder: str, empty: DataFrame) -> DataFrame:
+    """The newest complete version in a folder of ``v<batch id>`` tables. A run that
+    finds nothing new writes none, so earlier runs' versions count too."""
+    if not _exists(spark, folder):
+        return empty
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    done = [int(n[1:]) for n in names if n[1:].isdigit() and _exists(spark, f"{folder}/{n}/_SUCCESS")]
+    return spark.read.parquet(f"{folder}/v{max(done)}") if done else empty
 
 
 def _ensure_empty(df: DataFrame, path: str) -> None:
@@ -129,10 +139,7 @@ def review_counts(review_sink: str, counts_path: str, checkpoint: str) -> DataFr
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    last = query.lastProgress.get("batchId") if query.lastProgress else None
-    if last is None:
-        return spark.createDataFrame([], "appid bigint, positive boolean, reviews bigint")
-    return spark.read.parquet(f"{counts_path}/v{last}")
+    return _newest(spark, counts_path, spark.createDataFrame([], "appid bigint, positive boolean, reviews bigint"))
 
 
 # ---------------------------------------------------------------------------
@@ -153,7 +160,7 @@ def preference_replace(stream: DataFrame, initial: DataFrame, vocabulary: DataFr
     with every state user's rows replaced."""
     spark = stream.sparkSession
     empty = spark.createDataFrame([], stream.schema)
-    facet_ok = F.forall("selections", lambda e: e["facet"].isin(*M.FACETS))
+    facet_ok = ~M.names_unknown_facet("selections")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(facet_ok)
@@ -166,8 +173,8 @@ def preference_replace(stream: DataFrame, initial: DataFrame, vocabulary: DataFr
             f"{root}/state/v{batch_id}"
         )
 
-    last = _run(stream, handle, f"{root}/checkpoint")
-    state = empty if last is None else spark.read.parquet(f"{root}/state/v{last}")
+    _run(stream, handle, f"{root}/checkpoint")
+    state = _newest(spark, f"{root}/state", empty)
     result, _rejects = M.replace_preferences(initial, state, vocabulary)
     return result
 
@@ -187,8 +194,8 @@ def user_updates(stream: DataFrame, initial: DataFrame, root: str, as_of=M.DEFAU
         _users, rejects = M.update_users(initial, spark.read.parquet(f"{root}/state/v{batch_id}"), as_of)
         rejects.write.mode("overwrite").parquet(f"{root}/rejects/v{batch_id}")
 
-    last = _run(stream, handle, f"{root}/checkpoint")
-    state = empty if last is None else spark.read.parquet(f"{root}/state/v{last}")
+    _run(stream, handle, f"{root}/checkpoint")
+    state = _newest(spark, f"{root}/state", empty)
     result, _rejects = M.update_users(initial, state, as_of)
     return result
 

@@ -79,7 +79,7 @@ def tags(raw):
         try:
             v = ast.literal_eval(t)
             if isinstance(v, list) and all(isinstance(x, str) for x in v):
-                return v
+                return [x for x in v if x]
         except (ValueError, SyntaxError):
             pass
     pieces = re.split(r",|\r\n|\n|\r", t.replace("[", "").replace("]", ""))
