@@ -9,9 +9,11 @@ texts fill all bins in the first round, so a sketch costs about one pass.
 Rows of the sketch form bands; texts that share a band are candidates, and every
 link is confirmed on the full shingle sets. Copies with equal sets are one node.
 In a band's bucket, all members are compared with one pivot, not with each
-other. Buckets whose members then still belong to different groups get further
-pivots, and in the end all remaining pairs across groups, so that no link
-between groups is lost while a group of n near copies costs about n comparisons.
+other, so that a group of n near copies costs about n comparisons. Members of
+buckets that then still hold different groups are compared across groups, but
+only where enough common shingles can remain after the rarest one they share.
+Texts that have a passage in common and differ in the rest drop out here
+without ever forming pairs, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludus.llm.components import connected_components
@@ -35,8 +37,10 @@ from ludus.sources.tables import read_table, write_version
 ROWS = 8
 BANDS = 40
 MORE_BANDS = 64
-# Rounds of pivots before all pairs that are left across groups are compared.
-PIVOT_ROUNDS = 4
+# Rounds of pivots before the groups that are left are compared by their rare shingles.
+PIVOT_ROUNDS = 2
+# A shingle that very many texts share is counted and looked up in so many parts.
+SHINGLE_PARTS = 16
 
 
 def fill_bins(shingles: np.ndarray, bins: int) -> np.ndarray:
@@ -138,6 +142,52 @@ def _pivots(members: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _unpacked(sets: DataFrame) -> DataFrame:
+    """(id, shingle) for every shingle of the packed sets."""
+
+    def unpack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            sizes = part["shingles"].map(len).to_numpy() // 8
+            yield pd.DataFrame({
+                "id": np.repeat(part["id"].to_numpy(), sizes),
+                "shingle": np.frombuffer(b"".join(part["shingles"]), np.int64),
+            })
+
+    return sets.select("id", "shingles").mapInPandas(unpack, "id long, shingle long")
+
+
+def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` (id, n_shingles, component) across components that can be similar enough.
+
+    Each text's shingles are put in one common order, from rare to frequent. From
+    the first shingle that two texts share, both must have enough shingles left
+    to reach the threshold; those that no other node has do not count. Only
+    places from which the threshold can be reached enter the join.
+    """
+    rows = _unpacked(sets.join(nodes.select("id"), "id", "left_semi")).withColumn(
+        "part", F.pmod(F.xxhash64("id"), F.lit(SHINGLE_PARTS))
+    )
+    rows = write_version(rows, fresh_path(nodes.sparkSession, "open-shingles"))
+    counts = (
+        rows.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("shingle").agg(F.sum("n").alias("texts"), F.collect_list("part").alias("parts"))
+        .where("texts > 1").select("shingle", "texts", F.explode("parts").alias("part"))
+    )
+    order = Window.partitionBy("id").orderBy(F.desc("texts"), F.desc("shingle"))
+    places = (
+        rows.join(counts, ["shingle", "part"]).select("id", "shingle", F.row_number().over(order).alias("left"))
+        .join(nodes, "id").where(F.col("left") * 100 >= F.col("n_shingles") * percent)
+        .select("shingle", "id", "left", "n_shingles", "component")
+    )
+    places = write_version(places, fresh_path(nodes.sparkSession, "rare-shingles"))
+    a, b = places.alias("a"), places.alias("b")
+    reachable = F.least("a.left", "b.left") * (100 + percent) >= (F.col("a.n_shingles") + F.col("b.n_shingles")) * percent
+    return a.join(
+        b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
+        & (F.col("a.component") != F.col("b.component")) & reachable,
+    ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           width: int = 5, percent: int = 80) -> DataFrame:
     """One row (id, n_shingles, component_id) for each row of ``docs``.
@@ -177,16 +227,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         placed = write_version(placed.join(open_keys, "key"), fresh_path(spark, "open-buckets"))
         if placed.isEmpty():
             break
-        other = placed.select("key", F.col("id").alias("other"), F.col("n_shingles").alias("n_other"),
-                              F.col("component").alias("component_other"))
         if turn < PIVOT_ROUNDS:
+            other = placed.select("key", F.col("id").alias("other"), F.col("n_shingles").alias("n_other"),
+                                  F.col("component").alias("component_other"))
             other = other.join(_pivots(placed, turn).withColumnRenamed("pivot", "other"), ["key", "other"])
-            pairs = placed.join(other, "key").where("component != component_other")
+            pairs = placed.join(other, "key").where("component != component_other").where(sizes).select(
+                F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")
+            ).distinct()
         else:
-            pairs = placed.join(other, "key").where("component < component_other")
-        pairs = pairs.where(sizes).select(
-            F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")
-        ).distinct()
+            pairs = _rare_shingle_pairs(placed.select("id", "n_shingles", "component").distinct(), sets, percent)
         found = write_version(_confirmed(pairs, sets, percent), fresh_path(spark, "links"))
         if found.isEmpty():
             continue

@@ -33,6 +33,27 @@ def test_near_duplicates_link_copies_and_leave_odd_rows(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark).limit(0)).count() == 0
 
 
+def test_groups_of_edited_copies_equal_an_exact_comparison(spark):
+    # Made-up copies of one text with so few or so many edits that some link and some do not.
+    rng = random.Random(4)
+    texts = {}
+    for i in range(160):
+        words = [f"w{k}" for k in range(120)]
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(1000)}"
+        texts[i] = words[: rng.randint(105, 120)]
+    sets = {i: {tuple(words[k : k + 3]) for k in range(len(words) - 2)} for i, words in texts.items()}
+    group = {i: i for i in texts}
+    for a, b in itertools.combinations(texts, 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    rows = [(i, " ".join(words), "en", "a") for i, words in texts.items()]
+    got = near_duplicates.near_duplicate_groups(documents(spark, rows), width=3, percent=85).collect()
+    assert len(set(group.values())) > 10
+    assert {r["id"]: r["component_id"] for r in got} == group
+
+
 def test_boilerplate_stays_with_its_first_document(spark):
     line = "accept all cookies to go on"
     rows = [(i, f"{line}\nown text {i}", "en", site) for i, site in enumerate("abcd")] + [(9, line, "en", "e"), (10, None, "en", "f")]
