@@ -25,7 +25,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("m")).select(
         "id", F.least("id", "m").alias("component")
     )
-    labels = write_version(labels, fresh_path(spark, "component-labels"))
     while True:
         near = (
             both.join(labels.select(F.col("id").alias("b"), "component"), "b")

@@ -180,11 +180,18 @@ def _rare_shingle_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> Data
         .select("shingle", "id", "left", "n_shingles", "component")
     )
     places = write_version(places, fresh_path(nodes.sparkSession, "rare-shingles"))
-    a, b = places.alias("a"), places.alias("b")
+    # The component that most texts of a shingle belong to is never compared with itself.
+    main = (
+        places.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+        .where("parts > 1").select("shingle", "main")
+    )
+    a = places.join(main, "shingle").where("component != main").alias("a")
+    b = places.alias("b")
     reachable = F.least("a.left", "b.left") * (100 + percent) >= (F.col("a.n_shingles") + F.col("b.n_shingles")) * percent
+    once = (F.col("b.component") == F.col("a.main")) | (F.col("a.id") < F.col("b.id"))
     return a.join(
-        b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
-        & (F.col("a.component") != F.col("b.component")) & reachable,
+        b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & once & reachable,
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
@@ -215,16 +222,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
     sizes = F.least("n_shingles", "n_other") * 100 >= F.greatest("n_shingles", "n_other") * percent
-    links, groups = None, members.select("id", F.col("id").alias("component")).distinct()
+    links = groups = None
     for turn in range(PIVOT_ROUNDS + 1):
-        # Only buckets whose members are still in different groups can hold a link that matters.
-        placed = members.join(groups, "id", "left").select(
-            "key", "id", "n_shingles", F.coalesce("component", "id").alias("component")
-        )
-        open_keys = placed.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")
-        ).where("low < high").select("key")
-        placed = write_version(placed.join(open_keys, "key"), fresh_path(spark, "open-buckets"))
+        if groups is None:
+            placed = members.withColumn("component", F.col("id"))
+        else:
+            # Only buckets whose members are still in different groups can hold a link that matters.
+            placed = members.join(groups, "id", "left").select(
+                "key", "id", "n_shingles", F.coalesce("component", "id").alias("component")
+            )
+            open_keys = placed.groupBy("key").agg(
+                F.min("component").alias("low"), F.max("component").alias("high")
+            ).where("low < high").select("key")
+            placed = write_version(placed.join(open_keys, "key"), fresh_path(spark, "open-buckets"))
         if placed.isEmpty():
             break
         if turn < PIVOT_ROUNDS:
@@ -242,9 +252,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         links = found if links is None else links.union(found)
         groups = connected_components(links)
 
-    components = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
-        "set_key", F.coalesce("component", "first").alias("component_id")
-    )
+    if groups is None:
+        components = copies.select("set_key", F.col("first").alias("component_id"))
+    else:
+        components = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
+            "set_key", F.coalesce("component", "first").alias("component_id")
+        )
     return sketches.join(components, "set_key", "left").select(
         "id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.when(F.col("id").isNotNull(), F.col("component_id")))
