@@ -16,6 +16,8 @@ DEFAULT_SEED = 42
 SAMPLE_SIZE = 300
 
 RAW_REVIEW_COLUMNS = ["appid", "review_id", "author_id", "positive", "playtime", "review_text"]
+# A raw review with the place where it landed, which decides between copies.
+LANDED_REVIEW_COLUMNS = ["landed_at", "page_id", "position", *RAW_REVIEW_COLUMNS]
 
 
 def listed_appids(app_lists: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def new_app_ids(app_lists: DataFrame, game_rows: DataFrame) -> DataFrame:
     return listed_appids(app_lists).join(game_rows.select("appid"), "appid", "left_anti")
 
 
-def _first_landing(flat: DataFrame) -> DataFrame:
+def first_landing(flat: DataFrame) -> DataFrame:
     """Per review id, the first by (landed_at, page_id, position)."""
     return first_per_key(flat, ["review_id"], ["landed_at", "page_id", "position"])
 
@@ -46,7 +48,7 @@ def new_reviews(review_pages: DataFrame, review_rows: DataFrame) -> DataFrame:
     flat = flatten_review_pages(review_pages, keep_landing=True).where(~is_blank(F.col("review_id")))
     stored = review_rows.select("review_id").where(F.col("review_id").isNotNull())
     fresh = flat.join(stored, "review_id", "left_anti")
-    return _first_landing(fresh).select(*FLAT_REVIEW_COLUMNS)
+    return first_landing(fresh).select(*FLAT_REVIEW_COLUMNS)
 
 
 def cleaned_page_reviews(review_pages: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def review_page_ingest(review_pages: DataFrame, stored_ids: DataFrame) -> DataFr
     """New raw review rows from landed pages: cleaned, not yet stored, first
     landing per review id."""
     fresh = cleaned_page_reviews(review_pages).join(stored_ids.select("review_id"), "review_id", "left_anti")
-    return _first_landing(fresh).select(*RAW_REVIEW_COLUMNS)
+    return first_landing(fresh.select(*LANDED_REVIEW_COLUMNS)).select(*RAW_REVIEW_COLUMNS)
 
 
 def type_flattened_games(flat: DataFrame) -> DataFrame:

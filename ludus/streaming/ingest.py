@@ -4,14 +4,16 @@ Every job reads its input with ``readStream``, processes micro-batches with
 ``foreachBatch`` and keeps its progress in a checkpoint folder, so it can stop
 and restart at any point:
 
-* Appending jobs anti-join each batch against the sink before appending. A
-  replayed batch, a replayed landing row or a restart after a partial run
-  therefore adds nothing twice: the sink itself is the deduplication state.
+* Appending jobs add a row only if the sink holds none for its key that comes
+  first, and reading the sink picks the first row of each key. A replayed batch,
+  a late landing or a restart after a partial run therefore changes nothing: the
+  result is that of a batch job over all rows, however they were split.
 * Change jobs keep a keyed state table (the latest accepted record per user),
   written as one version per batch id, and derive the result from the initial
   table and that state. A late record with a lower seq never replaces a higher
   one, whatever order or batches records arrive in.
-* Review counts are a stateful streaming aggregation over the review sink.
+* The review sink is a change log: a review that replaces a stored one also takes
+  that one back, so that the streaming aggregation of review counts stays right.
 
 Batches run with ``trigger(availableNow=True)``: everything landed so far is
 processed, then the query stops.
@@ -87,37 +89,55 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def catalog_ingest(stream: DataFrame, known_appids: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Append flattened store payloads of games whose appid is neither known
-    nor already in the sink; within a batch the earliest fetch wins."""
+    """Flattened store payloads of games whose appid is not known, one per appid:
+    the earliest fetch, whichever batch it lands in."""
     spark = stream.sparkSession
-    _ensure_empty(PL.flatten_app_details(spark.createDataFrame([], stream.schema)), sink)
+    _ensure_empty(PL.flatten_app_details(spark.createDataFrame([], stream.schema)).select(*PL.FLAT_DETAIL_COLUMNS), sink)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flat = PL.flatten_app_details(batch)
-        present = spark.read.parquet(sink).select("appid")
-        fresh = flat.join(known_appids, "appid", "left_anti").join(present, "appid", "left_anti")
-        CR.first_fetch_per_appid(fresh).select(*PL.FLAT_DETAIL_COLUMNS).write.mode("append").parquet(sink)
+        flat = PL.flatten_app_details(batch).select(*PL.FLAT_DETAIL_COLUMNS)
+        first = CR.first_fetch_per_appid(flat.join(known_appids, "appid", "left_anti"))
+        stored = spark.read.parquet(sink).groupBy("appid").agg(F.min("fetched_at").alias("__stored"), F.lit(True).alias("__held"))
+        # Another payload fetched at the same time is kept too; reading decides between them.
+        later = F.col("__held") & F.coalesce(F.col("fetched_at") > F.col("__stored"), F.col("__stored").isNull())
+        fresh = first.join(stored, "appid", "left").where(~F.coalesce(later, F.lit(False)))
+        fresh.select(*PL.FLAT_DETAIL_COLUMNS).write.mode("append").parquet(sink)
 
     _run(stream, handle, checkpoint)
-    return spark.read.parquet(sink)
+    return CR.first_fetch_per_appid(spark.read.parquet(sink))
+
+
+def _landed_reviews(spark: SparkSession, sink: str) -> DataFrame:
+    """The first landing of every review id in the sink."""
+    added = spark.read.parquet(sink).where("change = 1")
+    return CR.first_landing(added.select(*CR.LANDED_REVIEW_COLUMNS))
 
 
 def review_ingest(stream: DataFrame, stored_ids: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Append cleaned new reviews (markup stripped, meaningless texts dropped),
-    one per review id, skipping ids stored initially or appended earlier."""
+    """Cleaned new reviews (markup stripped, meaningless texts dropped) whose id is
+    not among ``stored_ids``, one per review id: the first landing, whichever batch
+    it comes in.
+
+    Rows of the sink carry ``change``: 1 adds a review, -1 takes one back because an
+    earlier landing of the same id replaces it."""
     spark = stream.sparkSession
-    empty = CR.cleaned_page_reviews(spark.createDataFrame([], stream.schema)).select(*CR.RAW_REVIEW_COLUMNS)
-    _ensure_empty(empty, sink)
+    empty = CR.cleaned_page_reviews(spark.createDataFrame([], stream.schema)).select(*CR.LANDED_REVIEW_COLUMNS)
+    _ensure_empty(empty.withColumn("change", F.lit(1)), sink)
+    landed = F.struct(*CR.LANDED_REVIEW_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = CR.cleaned_page_reviews(batch)
-        present = spark.read.parquet(sink).select("review_id")
-        fresh = cleaned.join(stored_ids, "review_id", "left_anti").join(present, "review_id", "left_anti")
-        first = first_per_key(fresh, ["review_id"], ["landed_at", "page_id", "position"])
-        first.select(*CR.RAW_REVIEW_COLUMNS).write.mode("append").parquet(sink)
+        cleaned = CR.cleaned_page_reviews(batch).select(*CR.LANDED_REVIEW_COLUMNS)
+        first = CR.first_landing(cleaned.join(stored_ids, "review_id", "left_anti")).select("review_id", landed.alias("new"))
+        held = _landed_reviews(spark, sink).select("review_id", landed.alias("old"))
+        added = F.struct("new.*", F.lit(1).alias("change"))
+        taken_back = F.struct("old.*", F.lit(-1).alias("change"))
+        changes = F.when(F.col("old").isNull(), F.array(added)).when(F.col("new") < F.col("old"), F.array(added, taken_back))
+        first.join(held, "review_id", "left").select(F.explode(changes).alias("row")).select("row.*").write.mode(
+            "append"
+        ).parquet(sink)
 
     _run(stream, handle, checkpoint)
-    return spark.read.parquet(sink)
+    return _landed_reviews(spark, sink).select(*CR.RAW_REVIEW_COLUMNS)
 
 
 def review_counts(review_sink: str, counts_path: str, checkpoint: str) -> DataFrame:
@@ -128,7 +148,8 @@ def review_counts(review_sink: str, counts_path: str, checkpoint: str) -> DataFr
     counts = (
         spark.readStream.schema(schema).parquet(review_sink)
         .groupBy("appid", "positive")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
+        .agg(F.sum("change").cast("bigint").alias("reviews"))
+        .where("reviews > 0")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -40,30 +40,34 @@ def test_review_ingest_restart_and_replay(spark, sf001, scratch):
     landing = os.path.join(scratch, "landing")
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
     stored = s.review_rows.select("review_id").where(F.col("review_id").isNotNull())
-    # First run sees part of the landings, the second run the rest plus a replay.
-    first_half = pages.where(F.col("page_id") % 2 == 0)
+    # First run sees the late landings, the second run the early ones plus a replay.
+    middle = pages.approxQuantile("page_id", [0.5], 0.0)[0]
+    first_half = pages.where(F.col("page_id") > middle)
     _land(first_half, landing, 2)
     SI.review_ingest(_stream(spark, landing, pages.schema), stored, sink, ckpt)
-    _land(pages.where(F.col("page_id") % 2 == 1), landing, 2)
+    _land(pages.where(F.col("page_id") <= middle), landing, 2)
     _land(first_half, landing, 1)
     got = SI.review_ingest(_stream(spark, landing, pages.schema), stored, sink, ckpt)
     expected = CR.review_page_ingest(pages, stored)
     assert got.count() == got.select("review_id").distinct().count()
-    assert spark_rows(got.select("review_id")) == spark_rows(expected.select("review_id"))
+    assert spark_rows(got) == spark_rows(expected)
 
 
 def test_catalog_ingest_equals_batch(spark, sf001, scratch):
     s = Store(spark, sf001)
     details = s.raw(T.APP_DETAILS)
     landing = os.path.join(scratch, "landing")
-    _land(details, landing, 3)
+    by_time = details.withColumn("__half", F.ntile(2).over(Window.orderBy(F.desc("fetched_at"))))
+    for half in (1, 2):  # the latest fetches land first
+        _land(by_time.where(F.col("__half") == half).drop("__half"), landing, 1)
     _land(details, landing, 1)  # a replayed landing
     known = s.game_rows.select("appid")
     got = SI.catalog_ingest(_stream(spark, landing, details.schema), known,
                             os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt"))
     flat = PL.flatten_app_details(details).join(known, "appid", "left_anti")
     expected = CR.first_fetch_per_appid(flat)
-    assert spark_rows(got.select("appid")) == spark_rows(expected.select("appid"))
+    chosen = ["appid", "fetched_at"]
+    assert spark_rows(got.select(*chosen)) == spark_rows(expected.select(*chosen))
 
 
 def test_user_updates_any_batching(spark, sf001, scratch):
