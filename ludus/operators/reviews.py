@@ -18,6 +18,7 @@ from ludus.functions.text import (
 )
 from ludus.operators.dedupe import first_per_key
 from ludus.operators.reports import percent_half_up
+from ludus.operators.salting import salted_join
 
 REVIEWS_COLUMNS = ["review_id", "appid", "comments", "masked", "positive", "duration"]
 
@@ -94,12 +95,13 @@ def review_import_with_rejects(review_rows: DataFrame, game_appids: DataFrame) -
     first = _cleaned_first_reviews(review_rows)
     comments, masked = masked_comments(F.col("text"))
     duration, ok = playtime(F.col("playtime_forever"))
-    known = game_appids.select(F.col("appid").alias("__known")).distinct()
+    known = game_appids.select("appid").distinct().withColumn("__known", F.lit(True))
     typed = first.select(
         "review_id", "appid", comments.alias("comments"), masked.alias("masked"),
         vote(F.col("is_recommended")).alias("positive"), duration.alias("duration"), ok.alias("__ok"),
     )
-    joined = typed.join(known, typed["appid"] == known["__known"], "left")
+    # Salted, so that a game with very many reviews is spread over tasks here and in what follows.
+    joined = salted_join(known, typed, ["appid"], "review_id", how="right")
     reason = (
         F.when(~F.col("__ok"), F.lit(BAD_PLAYTIME))
         .when(F.col("__known").isNull(), F.lit(UNKNOWN_GAME))

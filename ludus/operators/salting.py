@@ -14,26 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Shuffle partitions per salt bucket: a session with 2,000 shuffle partitions
-# salts into 31 buckets; a small local session (under 128) does not salt and
-# leaves hot keys to adaptive execution's skew-join splitting.
-PARTITIONS_PER_BUCKET = 64
-
-
-def auto_buckets(df: DataFrame) -> int:
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, partitions // PARTITIONS_PER_BUCKET)
+# Sub-keys per key, the same in every session. A key with a third of all rows
+# then sends 4 percent of them to each of 8 tasks.
+BUCKETS = 8
 
 
 def salted_join(replicated: DataFrame, spread: DataFrame, keys: Sequence[str], spread_id: str,
-                buckets: int | None = None) -> DataFrame:
-    """Inner equi-join on ``keys``; ``spread`` rows are bucketed by ``spread_id``
-    and each ``replicated`` row is copied to every bucket. ``buckets`` defaults
-    to the session's shuffle partitions divided by 64."""
-    if buckets is None:
-        buckets = auto_buckets(spread)
-    if buckets <= 1:
-        return replicated.join(spread, list(keys))
+                buckets: int = BUCKETS, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys``; ``spread`` rows are bucketed by ``spread_id`` and each
+    ``replicated`` row is copied to every bucket. With ``how="right"`` all
+    ``spread`` rows are kept."""
     s = spread.withColumn("__salt", F.pmod(F.xxhash64(F.col(spread_id)), F.lit(buckets)).cast("int"))
     r = replicated.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return r.join(s, [*keys, "__salt"]).drop("__salt")
+    return r.join(s, [*keys, "__salt"], how).drop("__salt")
