@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludus.operators.salting import salted_join
+
 # Parts of speech whose terms are kept: nouns, verbal nouns and verbs.
 ALLOWED_POS = ["n", "vn", "v"]
 KEYWORDS_PER_REVIEW = 20
@@ -40,6 +42,31 @@ def review_terms(reviews: DataFrame, lexicon: DataFrame, allowed_pos=ALLOWED_POS
     )
 
 
+def all_review_terms(reviews: DataFrame) -> DataFrame:
+    """(review_id, appid, positive, duration, term, n) for unmasked reviews, every token being a term."""
+    return (
+        reviews.where(~F.col("masked"))
+        .select("review_id", "appid", "positive", "duration", F.explode(review_tokens(F.col("comments"))).alias("term"))
+        .groupBy("review_id", "appid", "positive", "duration", "term")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    )
+
+
+def term_rarity(terms: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(term, df, idf): in how many reviews each term occurs, and
+    idf = ln((N + 1) / (df + 1)) + 1 over all N unmasked reviews, with or without terms."""
+    total = reviews.where(~F.col("masked")).agg(F.count(F.lit(1)).alias("reviews"))
+    per_term = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return per_term.crossJoin(F.broadcast(total)).select(
+        "term", "df", (F.log((F.col("reviews") + 1) / (F.col("df") + 1)) + 1).alias("idf")
+    )
+
+
+def with_rarity(terms: DataFrame, rarity: DataFrame) -> DataFrame:
+    """Terms with their idf; salted, as a frequent word may occur in a third of all reviews."""
+    return salted_join(rarity.select("term", "idf"), terms, ["term"], "review_id")
+
+
 def review_keywords(terms: DataFrame, top: int = KEYWORDS_PER_REVIEW) -> DataFrame:
     """The ``top`` TF-IDF terms of each review: weight = n / N × idf with N the
     review's kept token count; ranked by the weight rounded to 9 places, then
@@ -57,6 +84,13 @@ def sentiment_keywords(keywords: DataFrame) -> DataFrame:
     return keywords.groupBy("appid", "positive", "term").agg(F.sum(F.col("weight") * factor).alias("weight"))
 
 
+def top_game_terms(weights: DataFrame, top: int = CLOUD_TERMS) -> DataFrame:
+    """The ``top`` heaviest terms per game and sentiment with their own weights."""
+    order = Window.partitionBy("appid", "positive").orderBy(F.desc(F.round("weight", 9)), "term")
+    ranked = weights.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= top).select("appid", "positive", "rank", "term", "weight")
+
+
 def keyword_cloud_terms(weights: DataFrame, top: int = CLOUD_TERMS) -> DataFrame:
     """The ``top`` heaviest terms per game and sentiment with weights scaled to
     the group's largest. Groups hold at most one row per lexicon term."""

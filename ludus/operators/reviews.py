@@ -3,6 +3,8 @@ and per-game summaries."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +117,14 @@ def review_import(review_rows: DataFrame, game_appids: DataFrame) -> DataFrame:
     return accepted(review_import_with_rejects(review_rows, game_appids))
 
 
+def reviews_of_games(review_rows: DataFrame, game_appids: DataFrame, appids: Sequence[int]) -> DataFrame:
+    """The reviews table of some games only. Texts of other games are read only
+    where a review id occurs under both, as its earliest row decides the game."""
+    wanted = F.col("appid").isin(*appids)
+    ids = review_rows.where(wanted).select("review_id").distinct()
+    return review_import(review_rows.join(ids, "review_id", "left_semi"), game_appids).where(wanted)
+
+
 def accepted(with_rejects: DataFrame) -> DataFrame:
     return with_rejects.where(F.col("reject_reason").isNull()).select(*REVIEWS_COLUMNS)
 

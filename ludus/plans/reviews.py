@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ludus.operators import keywords as K
@@ -78,6 +80,21 @@ def keyword_cloud_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.keyword_cloud_terms(K.sentiment_keywords(K.review_keywords(_terms(Store(spark, base_dir)))))
 
 
+def game_keywords(spark: SparkSession, base_dir: str, appids: Sequence[int] = (77770,)) -> DataFrame:
+    """The heaviest terms of the requested games, for positive and negative reviews."""
+    s = Store(spark, base_dir)
+    reviews = RV.reviews_of_games(s.review_rows, s.game_rows.select("appid"), appids)
+    return K.top_game_terms(K.sentiment_keywords(K.review_keywords(K.review_terms(reviews, s.lexicon))))
+
+
+def corpus_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword weights per game and sentiment without a lexicon; how rare a term is comes from the reviews."""
+    reviews = write_version(Store(spark, base_dir).reviews, fresh_path(spark, "reviews"))
+    terms = write_version(K.all_review_terms(reviews), fresh_path(spark, "review-terms"))
+    rarity = write_version(K.term_rarity(terms, reviews), fresh_path(spark, "term-rarity"))
+    return K.sentiment_keywords(K.review_keywords(K.with_rarity(terms, rarity)))
+
+
 def review_sentiment_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from ludus.operators.model import review_sentiment_model as train_and_score
 
