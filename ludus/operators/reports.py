@@ -112,3 +112,16 @@ def approx_price_quantiles(games: DataFrame, accuracy: int = 10000) -> DataFrame
         .agg(F.count(F.lit(1)).cast("bigint").alias("games"), q.alias("q"))
         .select("genre", "games", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
     )
+
+
+def genre_market_report(games: DataFrame) -> DataFrame:
+    """Per genre and release year: games, free games, exact median of the known
+    prices and total popularity. Expects a ``year`` column; games without a genre
+    or year are left out."""
+    rows = games.where(F.col("year").isNotNull()).select(
+        F.explode(F.array_distinct("genres")).alias("genre"), "year", F.col("price").cast("double").alias("price"), "popularity"
+    )
+    return rows.where(F.col("genre").isNotNull()).groupBy("genre", "year").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("price") == 0).alias("free_games"),
+        F.median("price").alias("median_price"), F.sum(F.coalesce("popularity", F.lit(0))).cast("bigint").alias("popularity"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludus.functions.parse import loose_year
 from ludus.operators import catalog as C
 from ludus.operators import picks as PK
 from ludus.operators import reports as R
@@ -101,6 +102,12 @@ def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.price_histogram(Store(spark, base_dir).catalog_of("price"))
 
 
+def genre_market_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market figures by genre and release year."""
+    games = Store(spark, base_dir).catalog_of("genres", "price", "popularity", "release_text")
+    return R.genre_market_report(games.withColumn("year", loose_year(F.col("release_text"))))
+
+
 def popularity_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.popularity_by_year(Store(spark, base_dir).catalog_of("popularity", "release_text"))
 
