@@ -19,31 +19,43 @@ from ludus.sources.tables import read_table, write_version
 SKETCH_BITS = 10
 # Estimates within this share of the threshold are counted again, exactly.
 MARGIN = 0.15
+# Words are runs between blanks. Scripts without blanks count by the usual length of their words:
+# two characters in Chinese and Japanese, about five in Thai, Lao, Khmer and Burmese.
+_CJK, _THAI = r"\p{IsHan}\u3001-\u30FF", r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{_CJK}]{{1,2}}|[{_THAI}]{{1,5}}|[^\s{_CJK}{_THAI}]+"
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, min_words: int) -> DataFrame:
-    """(id, place, site, h1, h2): every line of enough words, by a 128-bit hash of its folded text."""
+def _sites_needed(words: Column, min_sites: int, min_words: int) -> Column:
+    """On how many sites a line of so many words must be: the fewer words, the more sites."""
+    short = F.ceil(F.lit(min_sites * min_words) / F.greatest(words, F.lit(1)))
+    return F.greatest(F.lit(min_sites), short).cast("int")
+
+
+def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, min_sites: int, min_words: int) -> DataFrame:
+    """(id, place, site, needed, h1, h2): every line that is not blank, by a 128-bit hash of its folded text."""
     folded = F.lower(F.trim("line"))
+    needed = _sites_needed(F.regexp_count("line", F.lit(WORD)), min_sites, min_words)
     return (
         docs.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"),
                     F.posexplode(F.split(F.col(text_col), "\n")).alias("place", "line"))
-        .where(F.size(F.split(F.trim("line"), r"\s+")) >= min_words)
-        .select("id", "place", "site", F.xxhash64(folded).alias("h1"), F.xxhash64(F.lit(1), folded).alias("h2"))
+        .where(F.col("line").rlike(r"\S"))
+        .select("id", "place", "site", needed.alias("needed"), F.xxhash64(folded).alias("h1"), F.xxhash64(F.lit(1), folded).alias("h2"))
     )
 
 
-def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """(h1, h2, sites, first_id) of the lines that appear on at least ``min_sites`` sites.
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """(h1, h2, sites, first_id) of the lines that appear on as many sites as they need.
 
     ``sites`` is exact near the threshold and an estimate far above it. A NULL site is no site."""
     spark = lines.sparkSession
     sketched = lines.groupBy("h1", "h2").agg(
-        F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"), F.min("id").alias("first_id")
-    ).select("h1", "h2", "first_id", F.hll_sketch_estimate("sketch").alias("sites"))
+        F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"), F.min("id").alias("first_id"),
+        F.min("needed").alias("needed"),
+    ).select("h1", "h2", "first_id", "needed", F.hll_sketch_estimate("sketch").alias("sites"))
     likely = write_version(
-        sketched.where(F.col("sites") >= min_sites * (1 - MARGIN)), fresh_path(spark, "line-spread")
+        sketched.where(F.col("sites") >= F.col("needed") * (1 - MARGIN)), fresh_path(spark, "line-spread")
     )
-    close = F.col("sites") <= min_sites * (1 + MARGIN)
+    close = F.col("sites") <= F.col("needed") * (1 + MARGIN)
     exact = (
         lines.join(likely.where(close).select("h1", "h2"), ["h1", "h2"])
         .select("h1", "h2", "site").distinct()
@@ -51,8 +63,8 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     )
     return (
         likely.join(exact, ["h1", "h2"], "left")
-        .select("h1", "h2", F.coalesce("counted", "sites").alias("sites"), "first_id")
-        .where(F.col("sites") >= min_sites)
+        .select("h1", "h2", F.coalesce("counted", "sites").alias("sites"), "first_id", "needed")
+        .where("sites >= needed").drop("needed")
     )
 
 
@@ -67,13 +79,13 @@ def boilerplate_places(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """(id, places): where each document repeats a line that ``min_sites`` sites or more share.
 
     The document with the smallest id keeps such a line, so that a text copied
-    across sites survives once. Lines under ``min_words`` words are never
-    boilerplate: short lines recur by chance. Documents with a NULL id or text
-    are left alone.
+    across sites survives once. Lines under ``min_words`` words recur by chance,
+    so they need more sites: sites times words must reach ``min_sites`` times
+    ``min_words``. Documents with a NULL id or text are left alone.
     """
     spark = docs.sparkSession
-    lines = _lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, site_col, min_words)
-    spread = write_version(spread_lines(lines, min_sites), fresh_path(spark, "boilerplate"))
+    lines = _lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, site_col, min_sites, min_words)
+    spread = write_version(spread_lines(lines), fresh_path(spark, "boilerplate"))
     return (
         lines.join(spread.select("h1", "h2", "first_id"), ["h1", "h2"])
         .where(F.col("id") != F.col("first_id"))

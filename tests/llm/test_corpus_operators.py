@@ -63,6 +63,17 @@ def test_boilerplate_stays_with_its_first_document(spark):
     assert line_spread.drop_boilerplate(same_site).count() == 5
 
 
+def test_short_boilerplate_needs_more_sites(spark):
+    # Made-up footers: three words need five sites, one word fifteen; Chinese has no blanks between words.
+    def left(line, sites):
+        rows = [(i, f"{line}\n\nown text {i}", "en", f"site {i}") for i in range(sites)]
+        return sum(line in r["text"] for r in line_spread.drop_boilerplate(documents(spark, rows)).collect())
+
+    assert [left("All rights reserved.", n) for n in (4, 5)] == [4, 1]
+    assert [left("Menu", n) for n in (14, 15)] == [14, 1]
+    assert [left("未经许可不得转载本站内容", n) for n in (2, 3)] == [2, 1]
+
+
 def _distance(item, text):
     row = [0] * (len(text) + 1)
     for i, c in enumerate(item, 1):
