@@ -19,22 +19,28 @@ from ludus.sources.tables import read_table, write_version
 SKETCH_BITS = 10
 # Estimates within this share of the threshold are counted again, exactly.
 MARGIN = 0.15
+# Lines of so many words do not recur by chance: on two sites, one is a copy.
+LONG_WORDS = 12
+# A line of so many characters is long, too; its words need no counting.
+LONG_CHARS = 120
 # Words are runs between blanks. Scripts without blanks count by the usual length of their words:
 # two characters in Chinese and Japanese, about five in Thai, Lao, Khmer and Burmese.
 _CJK, _THAI = r"\p{IsHan}\u3001-\u30FF", r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 WORD = rf"[{_CJK}]{{1,2}}|[{_THAI}]{{1,5}}|[^\s{_CJK}{_THAI}]+"
 
 
-def _sites_needed(words: Column, min_sites: int, min_words: int) -> Column:
-    """On how many sites a line of so many words must be: the fewer words, the more sites."""
-    short = F.ceil(F.lit(min_sites * min_words) / F.greatest(words, F.lit(1)))
-    return F.greatest(F.lit(min_sites), short).cast("int")
+def _sites_needed(line: Column, min_sites: int, min_words: int) -> Column:
+    """On how many sites a line must be: the fewer words it has, the more sites."""
+    long = min(min_sites, 2)
+    by_words = [max(min_sites, -(-min_sites * min_words // n)) for n in range(1, LONG_WORDS)] + [long]
+    words = F.greatest(F.lit(1), F.least(F.regexp_count(line, F.lit(WORD)), F.lit(LONG_WORDS)))
+    return F.when(F.length(line) >= LONG_CHARS, long).otherwise(F.element_at(F.array(*map(F.lit, by_words)), words))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, min_sites: int, min_words: int) -> DataFrame:
     """(id, place, site, needed, h1, h2): every line that is not blank, by a 128-bit hash of its folded text."""
     folded = F.lower(F.trim("line"))
-    needed = _sites_needed(F.regexp_count("line", F.lit(WORD)), min_sites, min_words)
+    needed = _sites_needed(F.col("line"), min_sites, min_words)
     return (
         docs.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"),
                     F.posexplode(F.split(F.col(text_col), "\n")).alias("place", "line"))
@@ -76,11 +82,12 @@ def _without(text: Column, places: Column) -> Column:
 
 def boilerplate_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
                        min_sites: int = 3, min_words: int = 5) -> DataFrame:
-    """(id, places): where each document repeats a line that ``min_sites`` sites or more share.
+    """(id, places): where each document repeats a line that enough sites share.
 
     The document with the smallest id keeps such a line, so that a text copied
-    across sites survives once. Lines under ``min_words`` words recur by chance,
-    so they need more sites: sites times words must reach ``min_sites`` times
+    across sites survives once. A line needs ``min_sites`` sites, and from
+    ``LONG_WORDS`` words or ``LONG_CHARS`` characters on only two. Lines under ``min_words`` words recur by
+    chance, so they need more: sites times words must reach ``min_sites`` times
     ``min_words``. Documents with a NULL id or text are left alone.
     """
     spark = docs.sparkSession

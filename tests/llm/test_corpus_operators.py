@@ -74,6 +74,14 @@ def test_short_boilerplate_needs_more_sites(spark):
     assert [left("未经许可不得转载本站内容", n) for n in (2, 3)] == [2, 1]
 
 
+def test_long_lines_are_boilerplate_from_two_sites_on(spark):
+    passage = " ".join(f"word{i}" for i in range(12))
+    rows = [(1, f"{passage}\none", "en", "a"), (2, f"{passage}\ntwo", "en", "b"), (3, f"{passage[:-7]}\nthree", "en", "a"),
+            (4, f"{passage[:-7]}\nfour", "en", "b")]
+    got = {r["doc_id"]: r["text"] for r in line_spread.drop_boilerplate(documents(spark, rows)).collect()}
+    assert got == {1: f"{passage}\none", 2: "two", 3: f"{passage[:-7]}\nthree", 4: f"{passage[:-7]}\nfour"}
+
+
 def _distance(item, text):
     row = [0] * (len(text) + 1)
     for i, c in enumerate(item, 1):
