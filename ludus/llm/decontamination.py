@@ -71,15 +71,15 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 
 
 class Matcher:
-    """Finds the items of one block in texts."""
+    """Finds the items of one block in texts. An item is known by its place in the block."""
 
-    def __init__(self, items: list[tuple[int, str]], chars_per_edit: int) -> None:
-        self.items = {item_id: text for item_id, text in items}
-        self.budget = {item_id: len(text) // chars_per_edit for item_id, text in items}
+    def __init__(self, items: list[str], chars_per_edit: int) -> None:
+        self.items = items
+        self.budget = [len(text) // chars_per_edit for text in items]
         places: dict[str, list[tuple[int, int]]] = {}
-        for item_id, text in self.items.items():
-            for offset, piece in pieces(text, self.budget[item_id]):
-                places.setdefault(piece, []).append((item_id, offset))
+        for k, text in enumerate(items):
+            for offset, piece in pieces(text, self.budget[k]):
+                places.setdefault(piece, []).append((k, offset))
         self.automaton = ahocorasick.Automaton()
         for piece, where in places.items():
             self.automaton.add_word(piece, (len(piece), where))
@@ -90,32 +90,32 @@ class Matcher:
         found: dict[int, tuple[int, int]] = {}
         seen: set[tuple[int, int]] = set()
         for end, (length, where) in self.automaton.iter(text):
-            for item_id, offset in where:
+            for k, offset in where:
                 start = end + 1 - length - offset
-                if (item_id, start) in seen or found.get(item_id, (1,))[0] == 0:
+                if (k, start) in seen or found.get(k, (1,))[0] == 0:
                     continue
-                seen.add((item_id, start))
-                item, budget = self.items[item_id], self.budget[item_id]
+                seen.add((k, start))
+                item, budget = self.items[k], self.budget[k]
                 if text.startswith(item, max(start, 0)):
-                    found[item_id] = (0, max(start, 0) + len(item))
+                    found[k] = (0, max(start, 0) + len(item))
                     continue
                 low = max(0, start - budget)
                 distance, stop = best_match(item, text[low : start + len(item) + budget])
-                if distance <= budget and distance < found.get(item_id, (budget + 1,))[0]:
-                    found[item_id] = (distance, low + stop)
+                if distance <= budget and distance < found.get(k, (budget + 1,))[0]:
+                    found[k] = (distance, low + stop)
         return found
 
 
 @lru_cache(maxsize=1)
 def _matcher(items, chars_per_edit: int) -> Matcher:
-    return Matcher(items.value, chars_per_edit)
+    return Matcher([text for _, text in items.value], chars_per_edit)
 
 
-def _blocks(benchmark: DataFrame, item_id: str, item_text: str) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, item_id: str, item_text: str) -> Iterator[list[tuple[int | None, str]]]:
     """The folded items, block by block; each block is bounded in size."""
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).where(
-        "id is not null and text is not null"
-    )
+        "text is not null"
+    ).distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = chars // BLOCK_CHARS + 1
     for block in range(count):
@@ -130,7 +130,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """(id, item_id, distance, match_end): every benchmark item that a document contains.
 
     ``distance`` is the number of edits, at most one for ``chars_per_edit``
-    characters of the item; ``match_end`` is a place in the folded text. NULL or
+    characters of the item; ``match_end`` is a place in the folded text. Items that
+    share an id, or have none, are searched each for itself. NULL or
     empty texts and items under ``MIN_CHARS`` characters match nothing.
     """
     spark = docs.sparkSession
@@ -145,11 +146,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         def search(parts: Iterator[pd.DataFrame], items=items) -> Iterator[pd.DataFrame]:
             matcher = _matcher(items, chars_per_edit)
             for part in parts:
-                yield pd.DataFrame(
-                    [(i, item, *match) for i, text in zip(part["id"], part["text"])
-                     for item, match in matcher.find(fold(text)).items()],
-                    columns=["id", "item_id", "distance", "match_end"],
-                )
+                rows = [(i, k, *match) for i, text in zip(part["id"], part["text"])
+                        for k, match in matcher.find(fold(text)).items()]
+                out = pd.DataFrame(rows, columns=["id", "item_id", "distance", "match_end"])
+                # A nullable type, as item ids may be NULL and must not turn into floats.
+                out["item_id"] = pd.array([items.value[k][0] for k in out["item_id"]], dtype="Int64")
+                yield out
 
         found = texts.mapInPandas(search, schema)
         out = found if out is None else out.union(found)

@@ -108,6 +108,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert {(r["id"], r["item_id"], r["distance"]) for r in got} == {(1, 7, 0), (2, 7, 1)}
 
 
+def test_items_that_share_an_id_or_have_none_are_all_found(spark):
+    texts = ["the first made up question of them all", "another question with the same number", "a question that has no number at all"]
+    items = spark.createDataFrame([(2**53 + 1, texts[0]), (2**53 + 1, texts[1]), (None, texts[2])], "item_id long, text string")
+    rows = [(i, text, "en", "a") for i, text in enumerate(texts)] + [(3, " ".join(texts), "en", "a")]
+    got = decontamination.benchmark_matches(documents(spark, rows), items).collect()
+    ids = [2**53 + 1, 2**53 + 1, None]
+    assert sorted(map(str, ((r["id"], r["item_id"]) for r in got))) == sorted(map(str, [*enumerate(ids), *((3, i) for i in ids)]))
+
+
 def test_token_ids_equal_the_library_and_decode_back():
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_bpe.load_ranks(Path(byte_bpe.default_rank_file()).read_text().splitlines())
