@@ -28,6 +28,8 @@ BLOCK_CHARS = 8_000_000
 CHARS_PER_EDIT = 20
 # Shorter items match by chance and are left out.
 MIN_CHARS = 25
+# Parts of so many characters, about 15 words, show an item of which the rest was cut or changed.
+PART_CHARS = 80
 
 _SIGNS = re.compile(r"[\W_]+")
 
@@ -43,6 +45,14 @@ def pieces(item: str, budget: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def parts(text: str) -> set[str]:
+    """The folded item, its long lines, and overlapping stretches of ``PART_CHARS`` characters."""
+    item = fold(text)
+    starts = range(0, len(item) - PART_CHARS + 1, PART_CHARS // 4)
+    lines = {line for line in map(fold, text.split("\n")) if len(line) >= PART_CHARS}
+    return {item, item[-PART_CHARS:].strip()} | lines | {item[a : a + PART_CHARS].strip() for a in starts}
+
+
 def best_match(item: str, text: str) -> tuple[int, int]:
     """(distance, end) of the part of ``text`` nearest to ``item``, by Myers' algorithm.
 
@@ -111,34 +121,36 @@ def _matcher(items, chars_per_edit: int) -> Matcher:
     return Matcher([text for _, text in items.value], chars_per_edit)
 
 
-def _blocks(benchmark: DataFrame, item_id: str, item_text: str) -> Iterator[list[tuple[int | None, str]]]:
-    """The folded items, block by block; each block is bounded in size."""
+def _blocks(benchmark: DataFrame, item_id: str, item_text: str, in_parts: bool) -> Iterator[list[tuple[int | None, str]]]:
+    """The folded items, or all their parts, block by block; each block is bounded in size."""
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).where(
         "text is not null"
     ).distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = chars // BLOCK_CHARS + 1
+    # Stretches hold each character four times, items and lines once more each.
+    count = chars * (6 if in_parts else 1) // BLOCK_CHARS + 1
     for block in range(count):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == block).collect()
-        folded = [(r["id"], fold(r["text"])) for r in rows]
+        folded = [(r["id"], text) for r in rows for text in (parts(r["text"]) if in_parts else [fold(r["text"])])]
         yield [(i, text) for i, text in folded if len(text) >= MIN_CHARS]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_id: str = "item_id", item_text: str = "text",
-                      chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
+                      chars_per_edit: int = CHARS_PER_EDIT, in_parts: bool = False) -> DataFrame:
     """(id, item_id, distance, match_end): every benchmark item that a document contains.
 
     ``distance`` is the number of edits, at most one for ``chars_per_edit``
     characters of the item; ``match_end`` is a place in the folded text. Items that
     share an id, or have none, are searched each for itself. NULL or
-    empty texts and items under ``MIN_CHARS`` characters match nothing.
+    empty texts and items under ``MIN_CHARS`` characters match nothing. With
+    ``in_parts``, a long part of an item is enough, and each part found is a row.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, item_id long, distance int, match_end long"
     out = None
-    for block in _blocks(benchmark, item_id, item_text):
+    for block in _blocks(benchmark, item_id, item_text, in_parts):
         if not block:
             continue
         items = spark.sparkContext.broadcast(block)
@@ -159,8 +171,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that contain a benchmark item. Rows with a NULL id are kept."""
-    found = benchmark_matches(docs, benchmark, id_col, text_col).select(F.col("id").alias(id_col)).distinct()
+    """``docs`` without those that contain a benchmark item or a long part of one. Rows with a NULL id are kept."""
+    found = benchmark_matches(docs, benchmark, id_col, text_col, in_parts=True).select(F.col("id").alias(id_col)).distinct()
     return docs.join(found.hint("merge"), id_col, "left_anti").select(*docs.columns)
 
 

@@ -117,6 +117,13 @@ def test_items_that_share_an_id_or_have_none_are_all_found(spark):
     assert sorted(map(str, ((r["id"], r["item_id"]) for r in got))) == sorted(map(str, [*enumerate(ids), *((3, i) for i in ids)]))
 
 
+def test_texts_with_a_long_part_of_an_item_are_dropped(spark):
+    lines = [" ".join(f"{c}{i}" for i in range(30)) for c in "abc"]
+    items = spark.createDataFrame([(1, "\n".join(lines))], "item_id long, text string")
+    rows = [(1, lines[1], "en", "a"), (2, f"x {lines[0][20:]} y", "en", "a"), (3, lines[0][:40], "en", "a"), (4, None, "en", "a")]
+    assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(documents(spark, rows), items).collect()) == [3, 4]
+
+
 def test_token_ids_equal_the_library_and_decode_back():
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_bpe.load_ranks(Path(byte_bpe.default_rank_file()).read_text().splitlines())
