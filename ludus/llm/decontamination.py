@@ -26,11 +26,14 @@ from ludus.sources.tables import read_table
 BLOCK_CHARS = 8_000_000
 # One edit for so many characters of an item.
 CHARS_PER_EDIT = 20
-# Shorter items match by chance and are left out.
+# Shorter items must appear unchanged and as whole words.
 MIN_CHARS = 25
 # Parts of so many characters, about 15 words, show an item of which the rest was cut or changed.
 PART_CHARS = 80
 
+# Scripts without blanks between words: any character of theirs can begin or end a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_BORDER = re.compile(rf".?[ {_UNSPACED}].?")
 _SIGNS = re.compile(r"[\W_]+")
 
 
@@ -39,6 +42,11 @@ def fold(text: str | None) -> str:
     return _SIGNS.sub(" ", text.lower()).strip() if text else ""
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether this part of a folded text begins and ends at borders of words."""
+    return all(at in (0, len(text)) or _BORDER.fullmatch(text[at - 1 : at + 1]) for at in (start, end))
+
+
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:
     """(offset, piece): the item cut into ``budget`` + 1 pieces of about equal length."""
     cuts = [k * len(item) // (budget + 1) for k in range(budget + 2)]
@@ -85,7 +93,7 @@ class Matcher:
 
     def __init__(self, items: list[str], chars_per_edit: int) -> None:
         self.items = items
-        self.budget = [len(text) // chars_per_edit for text in items]
+        self.budget = [len(text) // chars_per_edit if len(text) >= MIN_CHARS else 0 for text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for k, text in enumerate(items):
             for offset, piece in pieces(text, self.budget[k]):
@@ -106,6 +114,8 @@ class Matcher:
                     continue
                 seen.add((k, start))
                 item, budget = self.items[k], self.budget[k]
+                if len(item) < MIN_CHARS and not whole_words(text, start, start + len(item)):
+                    continue
                 if text.startswith(item, max(start, 0)):
                     found[k] = (0, max(start, 0) + len(item))
                     continue
@@ -132,7 +142,7 @@ def _blocks(benchmark: DataFrame, item_id: str, item_text: str, in_parts: bool)
     for block in range(count):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == block).collect()
         folded = [(r["id"], text) for r in rows for text in (parts(r["text"]) if in_parts else [fold(r["text"])])]
-        yield [(i, text) for i, text in folded if len(text) >= MIN_CHARS]
+        yield [(i, text) for i, text in folded if text]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -142,9 +152,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     ``distance`` is the number of edits, at most one for ``chars_per_edit``
     characters of the item; ``match_end`` is a place in the folded text. Items that
-    share an id, or have none, are searched each for itself. NULL or
-    empty texts and items under ``MIN_CHARS`` characters match nothing. With
-    ``in_parts``, a long part of an item is enough, and each part found is a row.
+    share an id, or have none, are searched each for itself. Items under
+    ``MIN_CHARS`` characters must appear unchanged and as whole words. NULL or
+    empty texts and items match nothing. With ``in_parts``, a long part of an item
+    is enough, and each part found is a row.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

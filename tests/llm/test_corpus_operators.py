@@ -124,6 +124,13 @@ def test_texts_with_a_long_part_of_an_item_are_dropped(spark):
     assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(documents(spark, rows), items).collect()) == [3, 4]
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "谁写了红楼梦？"), (3, "?!")], "item_id long, text string")
+    texts = ["Q: who wrote Hamlet", "who wrote hamlets", "who wrote Hamlt", "请问谁写了红楼梦呢", "who wrote hamlets? Who wrote Hamlet?", "?!"]
+    got = decontamination.benchmark_matches(documents(spark, [(i, t, "en", "a") for i, t in enumerate(texts)]), items).collect()
+    assert {(r["id"], r["item_id"], r["distance"]) for r in got} == {(0, 1, 0), (3, 2, 0), (4, 1, 0)}
+
+
 def test_token_ids_equal_the_library_and_decode_back():
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_bpe.load_ranks(Path(byte_bpe.default_rank_file()).read_text().splitlines())
