@@ -19,6 +19,7 @@ without ever forming pairs, and no link between groups is lost.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,12 +38,29 @@ from ludus.sources.tables import read_table, write_version
 ROWS = 8
 BANDS = 40
 MORE_BANDS = 64
+# Lower thresholds take shorter bands, and as many as miss a pair at the threshold
+# once in 100,000 times; more than MOST_BANDS only where a band is a single row.
+MISSES = 1e-5
+MOST_BANDS = 128
 # Rounds of pivots before the groups that are left are compared by their rare shingles.
 PIVOT_ROUNDS = 2
 # A shingle that very many texts share is counted and looked up in so many parts.
 SHINGLE_PARTS = 16
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """(rows, bands) that find the pairs of at least this similarity."""
+    if not 1 <= percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    if percent >= 80:
+        return ROWS, BANDS if percent >= 85 else MORE_BANDS
+    for rows in range(ROWS, 0, -1):
+        bands = math.ceil(math.log(MISSES) / math.log1p(-((percent / 100) ** rows)))
+        if bands <= MOST_BANDS:
+            break
+    return rows, bands
+
+
 def fill_bins(shingles: np.ndarray, bins: int) -> np.ndarray:
     """Sketch of a non-empty set of mixed 64-bit hashes, sorted."""
     out = np.zeros(bins, np.uint64)
@@ -80,7 +98,7 @@ def band_keys(sketch: np.ndarray, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketches(docs: DataFrame, width: int, bins: int) -> DataFrame:
+def _sketches(docs: DataFrame, width: int, band_rows: int, bands: int) -> DataFrame:
     """(id, n_shingles, set_key, bands) of each row of (id, text)."""
 
     def sketch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,7 +107,7 @@ def _sketches(docs: DataFrame, width: int, bins: int) -> DataFrame:
             for words in word_hashes(part["text"]):
                 found = shingle_set(words, width)
                 key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-                rows.append((len(found), key, band_keys(fill_bins(found, bins), ROWS) if len(found) else None))
+                rows.append((len(found), key, band_keys(fill_bins(found, band_rows * bands), band_rows) if len(found) else None))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands"])
             out.insert(0, "id", part["id"].to_numpy())
             yield out
@@ -206,8 +224,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    bins = ROWS * (BANDS if percent >= 85 else MORE_BANDS)
-    sketches = write_version(_sketches(texts, width, bins), fresh_path(spark, "sketches"))
+    sketches = write_version(_sketches(texts, width, *banding(percent)), fresh_path(spark, "sketches"))
     linked = sketches.where("n_shingles > 0 and id is not null")
     copies = write_version(
         linked.groupBy("set_key").agg(F.min("id").alias("first")), fresh_path(spark, "copies")

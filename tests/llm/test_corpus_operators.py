@@ -54,6 +54,14 @@ def test_groups_of_edited_copies_equal_an_exact_comparison(spark):
     assert {r["id"]: r["component_id"] for r in got} == group
 
 
+def test_links_of_low_similarity_are_found(spark):
+    # Made-up pairs that share 100 of 180 words.
+    rows = [(2 * p + side, " ".join([f"p{p}w{i}" for i in range(100)] + [f"p{p}s{side}x{i}" for i in range(40)]), "en", "a")
+            for p in range(40) for side in (0, 1)]
+    got = near_duplicates.near_duplicate_groups(documents(spark, rows), width=1, percent=50).collect()
+    assert {r["id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(80)}
+
+
 def test_boilerplate_stays_with_its_first_document(spark):
     line = "accept all cookies to go on"
     rows = [(i, f"{line}\nown text {i}", "en", site) for i, site in enumerate("abcd")] + [(9, line, "en", "e"), (10, None, "en", "f")]
