@@ -23,6 +23,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, repeat
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,11 @@ class WordEncoder:
         self.library = Tokenizer.from_str(vocabulary)
         self.library.encode_special_tokens = True
         self.kind = np.min_scalar_type(max(1, self.library.get_vocab_size() - 1))
+        # If the vocabulary only lower-cases plain letters, words of them can go straight to the merges.
+        self.plain = bool(self.library.normalizer and self.library.pre_tokenizer) and (
+            [part for part, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(ascii_letters))]
+            == [ascii_letters.lower()]
+        )
         self._forget()
 
     def _forget(self) -> None:
@@ -60,6 +66,16 @@ class WordEncoder:
         self.ids = np.zeros(0, self.kind)
         self.ends = np.zeros(1, np.int64)
 
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        """The library's ids of each word."""
+        if not self.plain:
+            return [e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
+        merged = self.library.model.tokenize
+        found = [[t.id for t in merged(word)] if word.isascii() and word.isalpha() else None for word in words]
+        rest = self.library.encode_batch_fast([w for w, ids in zip(words, found) if ids is None], add_special_tokens=False)
+        others = iter(rest)
+        return [next(others).ids if ids is None else ids for ids in found]
+
     def _slots(self, words: list[str]) -> np.ndarray:
         """Places of the words in ``ends``; unknown ones are learned first."""
         slots = np.fromiter(map(self.slots.get, words, repeat(-1)), np.int64, len(words))
@@ -69,7 +85,7 @@ class WordEncoder:
             unknown = np.arange(len(words))
         if len(unknown):
             new = [words[i] for i in unknown]
-            found = [e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False)]
+            found = self._ids(new)
             slots[unknown] = known = np.arange(len(self.slots), len(self.slots) + len(new))
             self.slots.update(zip(new, known.tolist()))
             sizes = np.fromiter(map(len, found), np.int64, len(found))
@@ -80,10 +96,12 @@ class WordEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, each ended by ``end_id``; number of ids of each text)."""
         texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
+        if self.plain:
+            texts = pc.ascii_lower(texts)
         # Fewer distinct words: a single stop after a letter is a word of its own in any case.
         words = pc.split_pattern(pc.replace_substring_regex(texts, "([A-Za-z])([.,]) ", r"\1 \2 "), " ")
         coded = words.flatten().dictionary_encode()
-        slots = self._slots(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        slots = self._slots(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         starts = self.ends[slots]
         sizes = self.ends[slots + 1] - starts
         last_words = words.offsets.to_numpy()[1:] - 1  # even an empty text has one word, an empty one

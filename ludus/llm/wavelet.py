@@ -48,7 +48,7 @@ def pack(ids: np.ndarray, sizes: np.ndarray, names: np.ndarray, unnamed: int = 0
         counts = np.cumsum([0, *(int(np.bitwise_count(b).sum()) for b in blocks)]).tolist()
         frames += [compress(b.tobytes(), 1) for b in blocks]
         planes.append(counts)
-        ids = np.concatenate([ids[~ones], ids[ones]])
+        ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
     for frame in frames:
         at += len(frame)
         ends.append(at)
@@ -90,8 +90,8 @@ class TokenFile:
             ones = np.unpackbits(np.concatenate(bits), count=self.n).view(bool) if bits else np.zeros(0, bool)
             zeros = self.n - self.ones[plane][-1]
             dealt = np.empty_like(ids)
-            dealt[~ones] = ids[:zeros]
-            dealt[ones] = ids[zeros:] | ids.dtype.type(1 << digit)
+            dealt[np.flatnonzero(~ones)] = ids[:zeros]
+            dealt[np.flatnonzero(ones)] = ids[zeros:] | ids.dtype.type(1 << digit)
             ids = dealt
         return ids
 
