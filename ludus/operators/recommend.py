@@ -1,35 +1,28 @@
 """The recommender: preference scores, taste similarity and the three pick lists.
 
-Scale design
-------------
-A plain formulation crosses every user with every game and every other user.
-Here nothing is crossed:
-
-* Scores only depend on a user's profile and a game's *signature* (distinct
-  tags, platform flags and the price tiers the price fits). Profiles and game
-  signatures are deduplicated first, then paired through an inverted index: an
-  equi-join on shared features ``(kind, value)``, grouped per pair. Pairs that
-  share nothing score 0 and are never materialised.
-* Top-k lists are computed once per distinct profile. Games of one signature
-  always tie, so only the ``k`` lowest appids of each signature can reach a
-  top-k list. Zero-score candidates are the globally lowest appids, a bounded
-  list attached to every profile as one array.
-* Taste similarity works the same way on distinct tastes; each taste keeps its
-  4 best other users, and users pick their 3 neighbours from that list.
-* Previous picks of a user (refresh) are removed from per-profile lists that
-  were cut at ``k + E``, where ``E`` is the longest previous list, so the
-  result is exact.
+A score depends on the tags that a profile and a game share, and a similarity on those that two
+users share. Both are computed for blocks of rows at a time (see ``matching``), and only each
+profile's best rows leave a task, so pairs are never shuffled. Equal profiles share one list.
+
+A refresh excludes a user's previous picks before every limit. Each list is therefore cut at
+as many more games as it can lose: the longest previous list of the users who read it, which
+are those with that profile and those who have them as neighbours.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludus.operators.salting import salted_join
+from ludus.operators.matching import likely_matches, scoring_pairs, tag_hashes, top_matches
+from ludus.session import fresh_path
+from ludus.sources.tables import write_version
 
-# Points per matching feature kind.
+# Points for each shared tag of a kind.
 SCORE_WEIGHTS = {"genre": 2, "category": 2, "platform": 3, "price": 2}
+TASTE_FACETS = ("genre", "category", "platform")
+PLATFORMS = ("platforms_windows", "platforms_mac", "platforms_linux")
 
 CONTENT_PICKS = 7
 NEIGHBOURS = 3
@@ -44,182 +37,62 @@ def _not_null(x: Column) -> Column:
     return x.isNotNull()
 
 
-# Bit of each scoring platform value, and of each price tier.
-PLATFORM_BITS = {"platforms_windows": 1, "platforms_mac": 2, "platforms_linux": 4}
-TIER_BITS = {"free": 1, "low": 2, "medium": 4, "high": 8}
-
-
-def _bit_of(v: Column, bits: dict) -> Column:
-    expr = F.lit(0)
-    for name, bit in reversed(list(bits.items())):
-        expr = F.when(v == name, F.lit(bit)).otherwise(expr)
-    return expr
-
-
-def _mask(values: Column, bits: dict) -> Column:
-    return F.aggregate(F.array_distinct(values), F.lit(0), lambda acc, v: acc.bitwiseOR(_bit_of(v, bits)))
-
-
-def price_tier_mask(price: Column) -> Column:
-    """Bits of the tiers a price fits: ``free`` at 0, ``low`` up to 5, ``medium``
-    above 5 up to 15, ``high`` above 15. A NULL price fits none."""
-    return (
-        F.when(price == 0, F.lit(TIER_BITS["free"] | TIER_BITS["low"]))
-        .when(price <= 5, F.lit(TIER_BITS["low"]))
-        .when(price <= 15, F.lit(TIER_BITS["medium"]))
-        .when(price > 15, F.lit(TIER_BITS["high"]))
-        .otherwise(F.lit(0))
-    )
-
-
-def platform_points(pp: Column, gp: Column) -> Column:
-    return (F.bit_count(pp.bitwiseAND(gp)) * SCORE_WEIGHTS["platform"]).cast("int")
-
-
-def price_points(pt: Column, gt: Column) -> Column:
-    return F.when(pt.bitwiseAND(gt) != 0, F.lit(SCORE_WEIGHTS["price"])).otherwise(F.lit(0)).cast("int")
-
-
-def _clean_set(c: str) -> Column:
-    return F.array_sort(F.array_distinct(F.filter(F.col(c), _not_null)))
+def price_tiers(price: Column) -> Column:
+    """The tiers a price fits: ``free`` at 0, ``low`` up to 5, ``medium`` above 5 up
+    to 15, ``high`` above 15. A NULL price fits none."""
+    return F.array_compact(F.array(
+        F.when(price == 0, "free"),
+        F.when(price <= 5, "low").when(price <= 15, "medium").when(price > 15, "high"),
+    ))
 
 
-def _signature_ids(rows: DataFrame, member: str, sig_cols) -> tuple[DataFrame, DataFrame]:
-    """(signatures, members): one row per distinct signature, keyed by the
-    smallest member id holding it (an exact integer key), and the map from
-    every member to its signature id. Grouping is a partial aggregate, so a
-    signature shared by a third of all rows is reduced before the shuffle."""
-    key = F.to_json(F.struct(*sig_cols))
-    keyed = rows.withColumn("__key", key)
-    sigs = keyed.groupBy("__key").agg(
-        F.min(member).alias("sid"), *[F.first(c).alias(c) for c in sig_cols]
+def game_tags(games: DataFrame) -> DataFrame:
+    """(id, genre, category, platform, price): what each game has to offer, as hashed tags."""
+    return games.select(
+        F.col("appid").alias("id"), tag_hashes(F.col("genres")).alias("genre"), tag_hashes(F.col("categories")).alias("category"),
+        tag_hashes(F.array_compact(F.array(*[F.when(F.col(p), p) for p in PLATFORMS]))).alias("platform"),
+        tag_hashes(price_tiers(F.col("price"))).alias("price"),
     )
-    members = keyed.select("__key", member).join(sigs.select("__key", "sid"), "__key").select("sid", member)
-    return sigs.drop("__key"), members
-
-
-def game_signatures(games: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(signatures (sid, g, c, gp, gt), members (sid, appid)) of the catalog:
-    distinct tags, platform bits and fitted price-tier bits."""
-    rows = games.select(
-        "appid",
-        _clean_set("genres").alias("g"),
-        _clean_set("categories").alias("c"),
-        (F.when(F.col("platforms_windows"), 1).otherwise(0)
-         + F.when(F.col("platforms_mac"), 2).otherwise(0)
-         + F.when(F.col("platforms_linux"), 4).otherwise(0)).alias("gp"),
-        price_tier_mask(F.col("price")).alias("gt"),
-    )
-    return _signature_ids(rows, "appid", ["g", "c", "gp", "gt"])
 
 
-def profile_signatures(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(signatures (sid, g, c, pp, pt), members (sid, uid)) of the profiles:
-    genres, categories, bits of scoring platforms and of the price tier."""
-    rows = profiles.select(
-        "uid",
-        F.coalesce(F.col("genres"), F.array().cast("array<string>")).alias("g"),
-        F.coalesce(F.col("categories"), F.array().cast("array<string>")).alias("c"),
-        _mask(F.coalesce(F.col("platforms"), F.array().cast("array<string>")), PLATFORM_BITS).alias("pp"),
-        _bit_of(F.col("price_tier"), TIER_BITS).alias("pt"),
+def profile_tags(profiles: DataFrame) -> DataFrame:
+    """(uid, genre, category, platform, price): what each user prefers, as hashed tags."""
+    return profiles.select(
+        "uid", tag_hashes(F.col("genres")).alias("genre"), tag_hashes(F.col("categories")).alias("category"),
+        tag_hashes(F.col("platforms")).alias("platform"), tag_hashes(F.array("price_tier")).alias("price"),
     )
-    return _signature_ids(rows, "uid", ["g", "c", "pp", "pt"])
 
 
-def _tag_features(sigs: DataFrame, kinds) -> DataFrame:
-    parts = [F.transform(F.col({"genre": "g", "category": "c"}[k]), _tagger(k)) for k in kinds]
-    return sigs.select("sid", F.explode(F.concat(*parts)).alias("f")).select("sid", "f.kind", "f.value")
+def _points(kinds) -> callable:
+    def score(shared: dict[str, np.ndarray], left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+        return sum(SCORE_WEIGHTS[kind] * shared[kind] for kind in kinds)
 
+    return score
 
-def _tagger(kind: str):
-    def tag(v: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), v.alias("value"))
 
-    return tag
+def _similarity(shared: dict[str, np.ndarray], left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+    """The sum of one Jaccard index for each facet. The fractions are added over one whole
+    denominator and divided once, so equal sums give equal numbers."""
+    above, below = 0.0, 1.0
+    for k, facet in enumerate(TASTE_FACETS):
+        common = shared[facet].astype(float)
+        union = np.where(common > 0, left_sizes[:, k, None] + right_sizes[:, k] - common, 1.0)
+        above = above * union + common * below
+        below = below * union
+    return above / below
 
 
-def _tag_pairs(psigs: DataFrame, gsigs: DataFrame, kinds) -> DataFrame:
-    """(pid, gid, genre_score, category_score) for signature pairs sharing a tag
-    of the given kinds: an equi-join on (kind, value), grouped per pair."""
-    uf = _tag_features(psigs, kinds).withColumnRenamed("sid", "pid")
-    gf = _tag_features(gsigs, kinds).withColumnRenamed("sid", "gid")
-    return salted_join(uf, gf, ["kind", "value"], "gid").groupBy("pid", "gid").agg(
-        (F.count_if(F.col("kind") == "genre") * SCORE_WEIGHTS["genre"]).cast("int").alias("genre_score"),
-        (F.count_if(F.col("kind") == "category") * SCORE_WEIGHTS["category"]).cast("int").alias("category_score"),
-    )
-
-
-def _class_table(gsigs: DataFrame) -> DataFrame:
-    """The distinct game classes (gp, gt): at most 8 platform sets × 5 tiers."""
-    return gsigs.select("gp", "gt").distinct()
-
-
-def _class_pairs(psigs: DataFrame, gsigs: DataFrame, kinds) -> DataFrame:
-    """(pid, gid) for signature pairs whose class part (platform and/or price,
-    as chosen by ``kinds``) is positive. Each profile lists the classes that
-    score for it (at most 40), then joins the games of those classes."""
-    classes = _class_table(gsigs).agg(F.collect_list(F.struct("gp", "gt")).alias("cls"))
-
-    def points(pp, pt, cl):
-        expr = F.lit(0)
-        if "platform" in kinds:
-            expr = expr + platform_points(pp, cl["gp"])
-        if "price" in kinds:
-            expr = expr + price_points(pt, cl["gt"])
-        return expr
-
-    wants = psigs.crossJoin(F.broadcast(classes)).select(  # one row: at most 40 classes
-        F.col("sid").alias("pid"),
-        F.explode(F.filter("cls", lambda cl: points(F.col("pp"), F.col("pt"), cl) > 0)).alias("cl"),
-    ).select("pid", F.col("cl.gp").alias("gp"), F.col("cl.gt").alias("gt"))
-    games = gsigs.select(F.col("sid").alias("gid"), "gp", "gt")
-    return salted_join(wants, games, ["gp", "gt"], "gid").select("pid", "gid")
-
-
-def signature_scores(psigs: DataFrame, gsigs: DataFrame, kinds=tuple(SCORE_WEIGHTS)) -> DataFrame:
-    """(pid, gid, genre_score, category_score, platform_score, price_score,
-    total_score) for every signature pair with a positive score in ``kinds``.
-    Pairs come from two equi-joins (shared tags; scoring classes), so pairs
-    that score nothing are never formed."""
-    tag_kinds = [k for k in kinds if k in ("genre", "category")]
-    class_kinds = [k for k in kinds if k in ("platform", "price")]
-    parts = []
-    if tag_kinds:
-        parts.append(_tag_pairs(psigs, gsigs, tag_kinds))
-    if class_kinds:
-        parts.append(
-            _class_pairs(psigs, gsigs, class_kinds).select(
-                "pid", "gid", F.lit(0).alias("genre_score"), F.lit(0).alias("category_score")
-            )
-        )
-    pairs = parts[0]
-    for extra in parts[1:]:
-        pairs = pairs.unionByName(extra)
-    if len(parts) > 1:
-        pairs = pairs.groupBy("pid", "gid").agg(
-            F.sum("genre_score").cast("int").alias("genre_score"), F.sum("category_score").cast("int").alias("category_score")
-        )
-    pbits = psigs.select(F.col("sid").alias("pid"), "pp", "pt")
-    gbits = gsigs.select(F.col("sid").alias("gid"), "gp", "gt")
-    scored = pairs.join(gbits, "gid").join(pbits, "pid").select(
-        "pid", "gid", "genre_score", "category_score",
-        (platform_points(F.col("pp"), F.col("gp")) if "platform" in kinds else F.lit(0)).cast("int").alias("platform_score"),
-        (price_points(F.col("pt"), F.col("gt")) if "price" in kinds else F.lit(0)).cast("int").alias("price_score"),
-    )
-    total = F.col("genre_score") + F.col("category_score") + F.col("platform_score") + F.col("price_score")
-    return scored.withColumn("total_score", total.cast("int"))
+def _written(df: DataFrame, name: str) -> DataFrame:
+    return write_version(df, fresh_path(df.sparkSession, name))
 
 
 def content_scores(profiles: DataFrame, games: DataFrame, kinds=tuple(SCORE_WEIGHTS)) -> DataFrame:
     """Every (profiled user, game) pair with a positive score, with its parts."""
-    psigs, users = profile_signatures(profiles)
-    gsigs, members = game_signatures(games)
-    pairs = signature_scores(psigs, gsigs, kinds).where(F.col("total_score") > 0)
-    return (
-        pairs.join(users.withColumnRenamed("sid", "pid"), "pid")
-        .join(members.withColumnRenamed("sid", "gid"), "gid")
-        .select("uid", "appid", "genre_score", "category_score", "platform_score", "price_score", "total_score")
-    )
+    users = _written(profile_tags(profiles).withColumnRenamed("uid", "id"), "profile-tags")
+    pairs = scoring_pairs(users, _written(game_tags(games), "game-tags"), kinds, _points(kinds))
+    parts = [(F.col(k) * SCORE_WEIGHTS[k] if k in kinds else F.lit(0)).cast("int").alias(f"{k}_score") for k in SCORE_WEIGHTS]
+    return pairs.select(F.col("left_id").alias("uid"), F.col("right_id").alias("appid"), *parts,
+                        F.col("score").cast("int").alias("total_score"))
 
 
 def kind_scores(profiles: DataFrame, games: DataFrame, kind: str) -> DataFrame:
@@ -227,127 +100,49 @@ def kind_scores(profiles: DataFrame, games: DataFrame, kind: str) -> DataFrame:
     return content_scores(profiles, games, (kind,)).select("uid", "appid", F.col(f"{kind}_score").alias("score"))
 
 
-# ---------------------------------------------------------------------------
-# Per-profile top lists
-# ---------------------------------------------------------------------------
-
-
-ENTRY_TYPE = "array<struct<score:int,appid:bigint>>"
-
-
-def profile_top_games(profiles: DataFrame, games: DataFrame, k: int) -> DataFrame:
-    """(pid, top) where ``top`` is the profile signature's ``k`` best games as an
-    array of struct(score, appid), best first, ties to the lower appid.
-
-    A score is the tag part (shared genres and categories) plus the class part
-    (platform flags and price tier, at most 8 × 5 classes). Two candidate
-    lists are built per profile and each is cut to ``k``:
-
-    * games sharing a tag: an equi-join of profiles and game signatures on the
-      shared tags, so pairs without a shared tag are never formed;
-    * games sharing none: per class, its ``k`` lowest appids, scored with the
-      class part only (one bounded row of at most 40 × ``k`` ids), built once
-      per distinct (platforms, tier) of the profiles.
-
-    The best ``k`` of the two lists, keeping the higher score of an appid that
-    is in both, are the best ``k`` of all games.
-    """
-    psigs, _users = profile_signatures(profiles)
-    gsigs, members = game_signatures(games)
-
-    # Games of one signature tie; only the k lowest appids of each can rank.
-    w_sig = Window.partitionBy("sid").orderBy("appid")
-    sig_members = members.withColumn("__r", F.row_number().over(w_sig)).where(F.col("__r") <= k).select(
-        F.col("sid").alias("gid"), "appid"
-    )
-    pairs = _tag_pairs(psigs, gsigs, ("genre", "category"))
-    pbits = psigs.select(F.col("sid").alias("pid"), "pp", "pt")
-    gbits = gsigs.select(F.col("sid").alias("gid"), "gp", "gt")
-    scored = pairs.join(gbits, "gid").join(pbits, "pid").select(
-        "pid", "gid",
-        (F.col("genre_score") + F.col("category_score") + platform_points(F.col("pp"), F.col("gp"))
-         + price_points(F.col("pt"), F.col("gt"))).alias("score"),
-    )
-    cand = scored.join(sig_members, "gid")
-    w_top = Window.partitionBy("pid").orderBy(F.desc("score"), "appid")
-    best = cand.withColumn("__r", F.row_number().over(w_top)).where(F.col("__r") <= k)
-    tagged = best.groupBy("pid").agg(
-        F.collect_list(F.struct(F.col("score").cast("int").alias("score"), F.col("appid").alias("appid"))).alias("pos")
-    )
-
-    # Per class: its k lowest appids, as one bounded row of at most 40 classes.
-    class_of = members.join(gbits.withColumnRenamed("gid", "sid"), "sid").select("gp", "gt", "appid")
-    w_cls = Window.partitionBy("gp", "gt").orderBy("appid")
-    classes = (
-        class_of.withColumn("__r", F.row_number().over(w_cls)).where(F.col("__r") <= k)
-        .groupBy("gp", "gt").agg(F.array_sort(F.collect_list("appid")).alias("ids"))
-        .agg(F.collect_list(F.struct("gp", "gt", "ids")).alias("classes"))
-    )
-    untagged = F.flatten(
-        F.transform(
-            "classes",
-            lambda cl: F.transform(
-                cl["ids"],
-                lambda a: F.struct(
-                    (platform_points(F.col("pp"), cl["gp"]) + price_points(F.col("pt"), cl["gt"])).cast("int").alias("score"),
-                    a.alias("appid"),
-                ),
-            ),
-        )
-    )
-    zero_lists = pbits.select("pp", "pt").distinct().crossJoin(F.broadcast(classes)).select(  # one row
-        "pp", "pt", F.slice(_by_rank(untagged), 1, k).alias("zero")
-    )
-    merged = (
-        pbits.join(tagged, "pid", "left")
-        .join(zero_lists, ["pp", "pt"])
-        .select("pid", F.coalesce(F.col("pos"), F.array().cast(ENTRY_TYPE)).alias("pos"), "zero")
-    )
-    return merged.select("pid", F.slice(_best_unique(F.concat("pos", "zero")), 1, k).alias("top"))
-
-
-def _by_rank(entries: Column) -> Column:
-    """Sort struct(score, appid) entries by score descending, then appid."""
-    return F.array_sort(
-        entries,
-        lambda a, b: F.when(a["score"] > b["score"], -1)
-        .when(a["score"] < b["score"], 1)
-        .when(a["appid"] < b["appid"], -1)
-        .when(a["appid"] > b["appid"], 1)
-        .otherwise(0),
-    )
-
-
-def _best_unique(entries: Column, entry_type: str = ENTRY_TYPE) -> Column:
-    """Entries best first (score desc, appid asc), first entry of each appid
-    kept. A single fold over the sorted array, which is evaluated once."""
-    return F.aggregate(
-        _by_rank(entries),
-        F.array().cast(entry_type),
-        lambda acc, e: F.when(F.exists(acc, lambda o: o["appid"] == e["appid"]), acc).otherwise(
-            F.concat(acc, F.array(e))
-        ),
-    )
+def _shared_lists(rows: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
+    """(lists, members): one row for each distinct combination of the columns, whose id is the
+    smallest uid that holds it, and (id, uid) for all users. Grouping is a partial aggregate, so
+    a combination that a third of all users hold is reduced before the shuffle."""
+    lists = rows.groupBy(*columns).agg(F.min("uid").alias("id"), F.max("k").alias("k"))
+    return lists, rows.join(lists.drop("k"), columns).select("id", "uid")
 
 
-def user_top_lists(profiles: DataFrame, games: DataFrame, k: int) -> DataFrame:
-    """(uid, top): each profiled user's ``k`` best games, shared per profile."""
-    _psigs, users = profile_signatures(profiles)
-    tops = profile_top_games(profiles, games, k)
-    return users.join(tops.withColumnRenamed("pid", "sid"), "sid").select("uid", "top")
+def user_top_lists(profiles: DataFrame, games: DataFrame, k: int, extra: DataFrame | None = None) -> DataFrame:
+    """(uid, top): each profiled user's ``k`` best games as an array of struct(score, appid), best first,
+    ties to the lower appid. Games that score 0 qualify. ``extra`` (uid, extra) makes some lists longer."""
+    rows = profile_tags(profiles)
+    if extra is not None:
+        rows = rows.join(extra, "uid", "left").withColumn("k", (F.lit(k) + F.coalesce("extra", F.lit(0))).cast("int"))
+    else:
+        rows = rows.withColumn("k", F.lit(k))
+    lists, members = _shared_lists(_written(rows, "profile-tags"), list(SCORE_WEIGHTS))
+    tops = top_matches(_written(lists, "profile-lists"), _written(game_tags(games), "game-tags"), list(SCORE_WEIGHTS),
+                       _points(SCORE_WEIGHTS))
+    best = F.transform("top", lambda e: F.struct((-e["loss"]).cast("int").alias("score"), e["id"].alias("appid")))
+    return members.join(tops.select("id", best.alias("top")), "id").select("uid", "top")
 
 
 def _exclude(top: Column, previous: Column) -> Column:
     return F.filter(top, lambda e: ~F.coalesce(F.array_contains(previous, e["appid"]), F.lit(False)))
 
 
+def longest_exclusions(previous: DataFrame, near: DataFrame | None = None) -> DataFrame:
+    """(uid, extra): how many games a user's list can lose to the previous picks of those who read it, the
+    user and, with ``near``, the users who have this user as a neighbour."""
+    own = previous.select("uid", F.size("prev").alias("extra")).where("extra > 0")
+    if near is None:
+        return own
+    others = near.join(own, "uid").select(F.col("other_uid").alias("uid"), "extra")
+    return own.unionByName(others).groupBy("uid").agg(F.max("extra").alias("extra"))
+
+
 def content_picks(profiles: DataFrame, games: DataFrame, previous: DataFrame | None = None,
-                  n: int = CONTENT_PICKS, extra: int = 0, tops: DataFrame | None = None) -> DataFrame:
+                  n: int = CONTENT_PICKS, tops: DataFrame | None = None) -> DataFrame:
     """(uid, rank, appid, total_score): the ``n`` best games of each profiled user,
-    after removing the user's previous picks when ``previous`` is given
-    (``extra`` must be at least the longest previous list)."""
+    after removing the user's previous picks when ``previous`` is given."""
     if tops is None:
-        tops = user_top_lists(profiles, games, max(n, NEIGHBOUR_TOP) + extra)
+        tops = user_top_lists(profiles, games, n, None if previous is None else longest_exclusions(previous))
     if previous is not None:
         tops = tops.join(previous, "uid", "left").select(
             "uid", _exclude(F.col("top"), F.coalesce(F.col("prev"), F.array().cast("array<bigint>"))).alias("top")
@@ -363,141 +158,46 @@ def content_picks(profiles: DataFrame, games: DataFrame, previous: DataFrame | N
 # ---------------------------------------------------------------------------
 
 
-def taste_signatures(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(tastes (sid, g, c, p), members (sid, uid)): a taste is a profile without
-    its price tier, keyed by the smallest uid holding it."""
-    rows = profiles.select(
-        "uid",
-        F.coalesce("genres", F.array().cast("array<string>")).alias("g"),
-        F.coalesce("categories", F.array().cast("array<string>")).alias("c"),
-        F.coalesce("platforms", F.array().cast("array<string>")).alias("p"),
-    )
-    return _signature_ids(rows, "uid", ["g", "c", "p"])
-
-
-def taste_similarity(tastes: DataFrame) -> DataFrame:
-    """(t1, t2, similarity) for distinct tastes sharing at least one value, self
-    pairs included. The three Jaccard indices are summed over one integer
-    denominator and divided once, so equal fractions give equal doubles."""
-    feats = tastes.select(
-        "sid",
-        F.explode(
-            F.concat(
-                F.transform("g", lambda v: F.struct(F.lit(0).alias("facet"), v.alias("value"))),
-                F.transform("c", lambda v: F.struct(F.lit(1).alias("facet"), v.alias("value"))),
-                F.transform("p", lambda v: F.struct(F.lit(2).alias("facet"), v.alias("value"))),
-            )
-        ).alias("f"),
-    ).select("sid", "f.facet", "f.value")
-    a = feats.select(F.col("sid").alias("t1"), "facet", "value")
-    b = feats.select(F.col("sid").alias("t2"), "facet", "value")
-    inter = salted_join(a, b, ["facet", "value"], "t2").groupBy("t1", "t2").agg(
-        *[F.count_if(F.col("facet") == i).alias(f"i{f}") for i, f in enumerate("gcp")]
-    )
-    sizes = tastes.select("sid", *[F.size(f).alias(f"n{f}") for f in "gcp"])
-    s1 = sizes.select(F.col("sid").alias("t1"), *[F.col(f"n{f}").alias(f"a{f}") for f in "gcp"])
-    s2 = sizes.select(F.col("sid").alias("t2"), *[F.col(f"n{f}").alias(f"b{f}") for f in "gcp"])
-    joined = inter.join(s1, "t1").join(s2, "t2")
-    i = {f: F.col(f"i{f}").cast("bigint") for f in "gcp"}
-    u = {f: F.when(i[f] > 0, F.col(f"a{f}") + F.col(f"b{f}") - i[f]).otherwise(F.lit(1)).cast("bigint") for f in "gcp"}
-    num = i["g"] * u["c"] * u["p"] + i["c"] * u["g"] * u["p"] + i["p"] * u["g"] * u["c"]
-    den = u["g"] * u["c"] * u["p"]
-    return joined.select("t1", "t2", (num / den).cast("double").alias("similarity"))
-
-
 def user_similarity(profiles: DataFrame) -> DataFrame:
     """(uid, other_uid, similarity) for every ordered pair of different users with
     positive similarity."""
-    tastes, members = taste_signatures(profiles)
-    sims = taste_similarity(tastes)
-    return (
-        sims.join(members.select(F.col("sid").alias("t1"), "uid"), "t1")
-        .join(members.select(F.col("sid").alias("t2"), F.col("uid").alias("other_uid")), "t2")
-        .where(F.col("uid") != F.col("other_uid"))
-        .select("uid", "other_uid", "similarity")
-    )
+    users = _written(profile_tags(profiles).select(F.col("uid").alias("id"), *TASTE_FACETS), "taste-tags")
+    return scoring_pairs(users, users, TASTE_FACETS, _similarity).where("left_id != right_id").select(
+        F.col("left_id").alias("uid"), F.col("right_id").alias("other_uid"), F.col("score").alias("similarity"))
 
 
-def nearest_users(profiles: DataFrame, n: int = NEIGHBOURS, taste_pairs=None) -> DataFrame:
-    """(uid, rank, other_uid, similarity): the ``n`` most similar other users,
-    ties to the lower uid; zero-similarity users fill short lists.
-
-    ``taste_pairs`` maps distinct tastes to (t1, t2, similarity) pairs; the
-    default is the exact inverted-index pairing."""
-    tastes, members = taste_signatures(profiles)
-    sims = (taste_pairs or taste_similarity)(tastes)
-    keep = n + 1  # a user may meet itself in its own taste's list
-    w_members = Window.partitionBy("sid").orderBy("uid")
-    few = members.withColumn("__r", F.row_number().over(w_members)).where(F.col("__r") <= keep)
-    cand = sims.join(few.select(F.col("sid").alias("t2"), F.col("uid").alias("other_uid")), "t2")
-    w_best = Window.partitionBy("t1").orderBy(F.desc("similarity"), "other_uid")
-    best = cand.withColumn("__r", F.row_number().over(w_best)).where(F.col("__r") <= keep)
-    lists = best.groupBy(F.col("t1").alias("sid")).agg(
-        F.collect_list(F.struct(F.col("similarity").alias("score"), F.col("other_uid").alias("appid"))).alias("pos")
-    )
-    # Zero-similarity fill: the globally lowest uids, a bounded one-row array.
-    zero = profiles.select("uid").orderBy("uid").limit(2 * n + 1).agg(F.collect_list("uid").alias("zero_pool"))
-    per_user = (
-        members.join(lists, "sid", "left")
-        .crossJoin(F.broadcast(zero))
-        .select(
-            "uid",
-            F.concat(
-                F.coalesce(F.col("pos"), F.array().cast("array<struct<score:double,appid:bigint>>")),
-                F.transform("zero_pool", lambda a: F.struct(F.lit(0.0).alias("score"), a.alias("appid"))),
-            ).alias("all"),
-        )
-    )
-    best_first = _best_unique(F.col("all"), "array<struct<score:double,appid:bigint>>")
-    ranked = per_user.select("uid", F.filter(best_first, lambda e: e["appid"] != F.col("uid")).alias("l"))
-    return ranked.select("uid", F.posexplode(F.slice("l", 1, n)).alias("r0", "e")).select(
-        "uid", (F.col("r0") + 1).cast("int").alias("rank"), F.col("e.appid").alias("other_uid"),
-        F.col("e.score").cast("double").alias("similarity"),
-    )
+def _candidates(profiles: DataFrame, n: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(tastes, members, users who can be a neighbour): users of one taste tie, so only the
+    lowest uids of each can be among the nearest."""
+    rows = _written(profile_tags(profiles).select("uid", *TASTE_FACETS, F.lit(n + 1).alias("k")), "taste-tags")
+    tastes, members = _shared_lists(rows, list(TASTE_FACETS))
+    tastes, members = _written(tastes, "tastes"), _written(members, "taste-members")
+    # A user may meet itself in its own list, so each holds one more.
+    lowest = members.withColumn("r", F.row_number().over(Window.partitionBy("id").orderBy("uid"))).where(F.col("r") <= n + 1)
+    return tastes, members, lowest.select("id", "uid")
 
 
-def candidate_similarity(pairs: DataFrame, tastes: DataFrame) -> DataFrame:
-    """(t1, t2, similarity) for given taste pairs only, from their value sets:
-    the same single-division sum of three Jaccard indices as the exact path."""
-    a = tastes.select(F.col("sid").alias("t1"), *[F.col(f).alias(f"a{f}") for f in "gcp"])
-    b = tastes.select(F.col("sid").alias("t2"), *[F.col(f).alias(f"b{f}") for f in "gcp"])
-    joined = pairs.join(a, "t1").join(b, "t2")
-    i = {f: F.size(F.array_intersect(f"a{f}", f"b{f}")).cast("bigint") for f in "gcp"}
-    u = {f: F.when(i[f] > 0, F.size(F.array_union(f"a{f}", f"b{f}"))).otherwise(F.lit(1)).cast("bigint") for f in "gcp"}
-    num = i["g"] * u["c"] * u["p"] + i["c"] * u["g"] * u["p"] + i["p"] * u["g"] * u["c"]
-    den = u["g"] * u["c"] * u["p"]
-    return joined.select("t1", "t2", (num / den).cast("double").alias("similarity"))
-
-
-def lsh_taste_pairs(num_hash_tables: int = 8, max_distance: float = 0.9, seed: int = DEFAULT_SEED):
-    """A ``taste_pairs`` function for very many distinct tastes: MinHash LSH on
-    the set of (facet, value) tokens proposes candidate pairs (tastes whose
-    token sets are within ``max_distance`` Jaccard distance in some hash
-    table); each candidate gets its exact similarity. Pairs the hashes miss
-    fall back to zero-similarity neighbours."""
-
-    def pairs(tastes: DataFrame) -> DataFrame:
-        from pyspark.ml.feature import HashingTF, MinHashLSH
-
-        tokens = tastes.select(
-            "sid",
-            F.concat(
-                F.transform("g", lambda v: F.concat(F.lit("g:"), v)),
-                F.transform("c", lambda v: F.concat(F.lit("c:"), v)),
-                F.transform("p", lambda v: F.concat(F.lit("p:"), v)),
-                # A constant token keeps every hash vector non-empty; candidates
-                # are re-scored exactly, so it never changes a similarity.
-                F.array(F.lit("*")),
-            ).alias("tokens"),
-        )
-        vectors = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18, binary=True).transform(tokens)
-        model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=num_hash_tables, seed=seed).fit(vectors)
-        cand = model.approxSimilarityJoin(vectors, vectors, max_distance, distCol="d").select(
-            F.col("datasetA.sid").alias("t1"), F.col("datasetB.sid").alias("t2")
-        )
-        return candidate_similarity(cand, tastes).where(F.col("similarity") > 0)
+def _neighbours(members: DataFrame, tops: DataFrame, n: int) -> DataFrame:
+    """(uid, rank, other_uid, similarity) from the lists of the tastes."""
+    others = members.join(tops, "id").select("uid", F.filter("top", lambda e: e["id"] != F.col("uid")).alias("top"))
+    return others.select("uid", F.posexplode(F.slice("top", 1, n)).alias("r0", "e")).select(
+        "uid", (F.col("r0") + 1).cast("int").alias("rank"), F.col("e.id").alias("other_uid"), (0.0 - F.col("e.loss")).alias("similarity"))
+
+
+def nearest_users(profiles: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
+    """(uid, rank, other_uid, similarity): the ``n`` most similar other users,
+    ties to the lower uid; users with similarity 0 qualify."""
+    tastes, members, lowest = _candidates(profiles, n)
+    users = lowest.join(tastes, "id").select(F.col("uid").alias("id"), *TASTE_FACETS)
+    return _neighbours(members, top_matches(tastes, _written(users, "neighbour-tags"), TASTE_FACETS, _similarity), n)
+
 
-    return pairs
+def approx_nearest_users(profiles: DataFrame, n: int = NEIGHBOURS, rounds: int = 12, block_bits: int = 8) -> DataFrame:
+    """As ``nearest_users``, for user bases too large to compare everyone: only users whose tastes fall
+    into one block in some round are compared."""
+    tastes, members, lowest = _candidates(profiles, n)
+    users = lowest.join(tastes, "id").select(F.col("id").alias("left_id"), F.col("uid").alias("id"), *TASTE_FACETS)
+    return _neighbours(members, likely_matches(tastes, users, TASTE_FACETS, _similarity, rounds, block_bits), n)
 
 
 # ---------------------------------------------------------------------------
@@ -506,11 +206,11 @@ def lsh_taste_pairs(num_hash_tables: int = 8, max_distance: float = 0.9, seed: i
 
 
 def neighbour_pool(nearest: DataFrame, profiles: DataFrame, games: DataFrame,
-                   previous: DataFrame | None = None, extra: int = 0, tops: DataFrame | None = None) -> DataFrame:
+                   previous: DataFrame | None = None, tops: DataFrame | None = None) -> DataFrame:
     """(uid, appid, neighbour_rank, game_rank): the distinct union of each
     neighbour's 10 best games (neighbour's tastes, the user's candidates)."""
     if tops is None:
-        tops = user_top_lists(profiles, games, NEIGHBOUR_TOP + extra)
+        tops = user_top_lists(profiles, games, NEIGHBOUR_TOP, None if previous is None else longest_exclusions(previous, nearest))
     rows = nearest.select("uid", F.col("rank").alias("neighbour_rank"), "other_uid").join(
         tops.select(F.col("uid").alias("other_uid"), "top"), "other_uid"
     )
@@ -546,18 +246,19 @@ def popular_ranking(games: DataFrame, n: int) -> DataFrame:
 
 
 def popular_picks(profiles: DataFrame, games: DataFrame, previous: DataFrame | None = None,
-                  seed: int = DEFAULT_SEED, pool_size: int = POPULAR_POOL, n: int = POPULAR_PICKS,
-                  extra: int = 0) -> DataFrame:
+                  seed: int = DEFAULT_SEED, pool_size: int = POPULAR_POOL, n: int = POPULAR_PICKS) -> DataFrame:
     """(uid, rank, appid): ``n`` seeded draws per profiled user from the pool of
     the most popular candidates: the smallest md5 of ``seed:uid:appid``."""
-    ranked = popular_ranking(games, pool_size + extra)
+    # Previous picks leave the pool before it is cut, so it begins as much longer as the longest list.
+    longest = 0 if previous is None else previous.agg(F.max(F.size("prev"))).first()[0] or 0
+    ranked = popular_ranking(games, pool_size + longest)
     pool = ranked.agg(F.array_sort(F.collect_list(F.struct("rank", "appid"))).alias("pool"))
     users = profiles.select("uid")
     if previous is not None:
         users = users.join(previous, "uid", "left")
     else:
         users = users.withColumn("prev", F.lit(None).cast("array<bigint>"))
-    # The pool is one row holding at most pool_size + extra ids.
+    # The pool is one row holding at most pool_size + longest ids.
     per_user = users.crossJoin(F.broadcast(pool)).select(
         "uid",
         F.slice(
@@ -609,21 +310,19 @@ def previous_picks(users: DataFrame) -> DataFrame:
 
 
 def recommend(profiles: DataFrame, games: DataFrame, previous: DataFrame | None = None,
-              seed: int = DEFAULT_SEED, extra: int = 0, tops: DataFrame | None = None,
-              near: DataFrame | None = None) -> DataFrame:
+              seed: int = DEFAULT_SEED, tops: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
     """Up to 13 ordered picks per profiled user. With ``previous`` the user's
-    previous picks are excluded before every limit (``extra`` ≥ longest list).
-    ``tops`` (from ``user_top_lists`` with k ≥ 10 + extra) and ``near`` (from
-    ``nearest_users``) may be passed in when already materialised."""
-    if tops is None:
-        tops = user_top_lists(profiles, games, max(CONTENT_PICKS, NEIGHBOUR_TOP) + extra)
-    content = content_picks(profiles, games, previous, extra=extra, tops=tops)
+    previous picks are excluded before every limit.
+    ``near`` (from ``nearest_users``) and ``tops`` (from ``user_top_lists`` with 10 games and
+    ``longest_exclusions``) may be passed in when already written."""
     if near is None:
         near = nearest_users(profiles)
-    pool = neighbour_pool(near, profiles, games, previous, extra=extra, tops=tops)
-    neigh = neighbour_picks(pool, content)
-    pop = popular_picks(profiles, games, previous, seed=seed, extra=extra)
-    return merge_picks(content, neigh, pop)
+    if tops is None:
+        tops = user_top_lists(profiles, games, max(CONTENT_PICKS, NEIGHBOUR_TOP),
+                              None if previous is None else longest_exclusions(previous, near))
+    content = content_picks(profiles, games, previous, tops=tops)
+    neigh = neighbour_picks(neighbour_pool(near, profiles, games, previous, tops=tops), content)
+    return merge_picks(content, neigh, popular_picks(profiles, games, previous, seed=seed))
 
 
 def store_picks(users: DataFrame, picks: DataFrame) -> DataFrame:

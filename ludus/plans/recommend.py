@@ -82,18 +82,10 @@ def popular_picks(spark: SparkSession, base_dir: str) -> DataFrame:
     return RC.popular_picks(*_scores_input(spark, base_dir))
 
 
-def _previous(s: Store):
-    """Previous picks per user and the length of the longest list (one scalar)."""
-    prev = RC.previous_picks(s.users)
-    longest = prev.agg(F.max(F.size("prev"))).first()[0] or 0
-    return prev, int(longest)
-
-
 def exclude_previous_picks(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
-    prev, longest = _previous(s)
     name = "exclude_previous_picks"
-    return RC.content_picks(_profiles(s, name), _games(s, name), prev, extra=longest)
+    return RC.content_picks(_profiles(s, name), _games(s, name), RC.previous_picks(s.users))
 
 
 def _store_and_return(s: Store, picks: DataFrame, name: str) -> DataFrame:
@@ -103,17 +95,18 @@ def _store_and_return(s: Store, picks: DataFrame, name: str) -> DataFrame:
     return written
 
 
-def _picks(s: Store, name: str, previous=None, longest: int = 0) -> DataFrame:
+def _picks(s: Store, name: str, previous: DataFrame | None = None) -> DataFrame:
     """Recommendations with the shared intermediate tables written once: the
     per-user top lists feed both the content and the neighbour branch, and
     the profiles feed every branch, so they are materialised instead of
     recomputed per branch."""
-    profiles = _profiles(s, name)
-    games = _games(s, name)
-    k = max(RC.CONTENT_PICKS, RC.NEIGHBOUR_TOP) + longest
-    tops = write_version(RC.user_top_lists(profiles, games, k), fresh_path(s.spark, f"{name}/top_lists"))
+    profiles, games = _profiles(s, name), _games(s, name)
     near = write_version(RC.nearest_users(profiles), fresh_path(s.spark, f"{name}/nearest"))
-    return RC.recommend(profiles, games, previous, extra=longest, tops=tops, near=near)
+    extra = None if previous is None else RC.longest_exclusions(previous, near)
+    tops = write_version(
+        RC.user_top_lists(profiles, games, max(RC.CONTENT_PICKS, RC.NEIGHBOUR_TOP), extra), fresh_path(s.spark, f"{name}/top_lists")
+    )
+    return RC.recommend(profiles, games, previous, tops=tops, near=near)
 
 
 def recommend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,8 +117,7 @@ def recommend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recommend_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
-    prev, longest = _previous(s)
-    return _store_and_return(s, _picks(s, "recommend_refresh", prev, longest), "recommend_refresh")
+    return _store_and_return(s, _picks(s, "recommend_refresh", RC.previous_picks(s.users)), "recommend_refresh")
 
 
 def store_picks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,7 +127,5 @@ def store_picks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_nearest_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nearest users with candidate pairs proposed by MinHash LSH, for user
-    bases too large for the exact pairing."""
-    profiles = _profiles(Store(spark, base_dir), "approx_nearest_users")
-    return RC.nearest_users(profiles, taste_pairs=RC.lsh_taste_pairs())
+    """Nearest users for user bases too large to compare everyone with everyone."""
+    return RC.approx_nearest_users(_profiles(Store(spark, base_dir), "approx_nearest_users"))

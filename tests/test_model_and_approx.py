@@ -64,18 +64,12 @@ def test_price_quantiles_by_position(spark, sf01):
             assert positions and min(abs(p - target) for p in positions) <= max(1, 0.01 * n)
 
 
-def test_lsh_neighbours_close_to_exact(spark, sf001):
-    profiles = Store(spark, sf001).profiles
+def test_likely_neighbours_are_mostly_the_nearest(spark, sf01):
+    profiles = Store(spark, sf01).profiles
     exact = {(r.uid, r.rank): r.similarity for r in RC.nearest_users(profiles).collect()}
-    approx = {(r.uid, r.rank): r.similarity for r in RC.nearest_users(profiles, taste_pairs=RC.lsh_taste_pairs()).collect()}
+    # Blocks of 16 users, so that most pairs never meet.
+    approx = {(r.uid, r.rank): r.similarity for r in RC.approx_nearest_users(profiles, block_bits=4).collect()}
     assert approx.keys() == exact.keys()
-    same = sum(1 for k in exact if abs(exact[k] - approx[k]) < 1e-12)
-    assert same >= 0.9 * len(exact)
-
-
-def test_candidate_similarity_equals_exact_pairs(spark, sf001):
-    tastes, _members = RC.taste_signatures(Store(spark, sf001).profiles)
-    exact = RC.taste_similarity(tastes)
-    scored = RC.candidate_similarity(exact.select("t1", "t2"), tastes)
-    got = {(r.t1, r.t2): r.similarity for r in scored.collect()}
-    assert got == {(r.t1, r.t2): r.similarity for r in exact.collect()}
+    assert all(approx[k] <= exact[k] for k in exact)
+    print("recall", sum(approx[k] == exact[k] for k in exact) / len(exact))
+    assert sum(approx[k] == exact[k] for k in exact) >= 0.5 * len(exact)

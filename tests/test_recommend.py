@@ -85,8 +85,7 @@ def test_recommend_refresh_excludes_previous(setup):
     s, profiles, games = setup
     prev_df = RC.previous_picks(s.users)
     prev = {r.uid: r.prev for r in prev_df.collect()}
-    longest = max(len(v) for v in prev.values())
-    got = _picks(RC.recommend(s.profiles, s.catalog, prev_df, extra=longest))
+    got = _picks(RC.recommend(s.profiles, s.catalog, prev_df))
     assert got == {u: v for u, v in brute.recommend(profiles, games, prev).items() if v}
     for u, picks in got.items():
         assert not {a for a, _ in picks} & set(prev.get(u) or [])
