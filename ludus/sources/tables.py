@@ -17,6 +17,7 @@ PROFILE_EDITS = "profile_edits"
 SIGNUPS = "signups"
 LABEL_VOCABULARY = "label_vocabulary"
 TERM_LEXICON = "term_lexicon"
+PLAYER_REVIEWS = "player_reviews"
 
 
 def table_path(base_dir: str, name: str) -> str:
