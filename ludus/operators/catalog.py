@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludus.functions import parse as P
-from ludus.functions.text import null_if_missing
+from ludus.functions.text import null_if_missing, utrim
 
 RAW_CATALOG_COLUMNS = [
     "appid", "name", "price", "recommendations", "metacritic", "controller_support",
@@ -206,3 +206,26 @@ def price_change_history(game_rows: DataFrame) -> DataFrame:
         F.max("crawled_at").alias("last_crawled"),
         F.count(F.lit(1)).cast("bigint").alias("crawls"),
     )
+
+
+# The first size in a text: a number, then its unit after optional white space.
+SIZE = r"(?iU)([0-9]+(?:\.[0-9]+)?)\s*([MGT])B"
+GB_PER_UNIT = {"m": 1 / 1024, "g": 1.0, "t": 1024.0}
+
+
+def required_gb(requirements: Column, name: str) -> Column:
+    """The first size that a requirement names, in GB; NULL without that requirement or a size in it."""
+    named = F.filter(F.map_entries(requirements), lambda e: F.lower(utrim(e["key"])) == name)
+    text = F.get(named, F.lit(0))["value"]
+    unit = F.lower(F.regexp_extract(text, SIZE, 2))
+    factor = F.when(unit == "m", GB_PER_UNIT["m"]).when(unit == "g", GB_PER_UNIT["g"]).when(unit == "t", GB_PER_UNIT["t"])
+    return F.regexp_extract(text, SIZE, 1).try_cast("double") * factor
+
+
+def hardware_needs(games: DataFrame) -> DataFrame:
+    """(appid, minimum_memory_gb, recommended_memory_gb, storage_gb): what each game asks of a computer."""
+    return games.select(
+        "appid", required_gb(F.col("minimum_req"), "memory").alias("minimum_memory_gb"),
+        required_gb(F.col("recommended_req"), "memory").alias("recommended_memory_gb"),
+        required_gb(F.col("minimum_req"), "storage").alias("storage_gb"),
+    )
