@@ -15,19 +15,25 @@ pattern, without special tokens. A NULL text counts as an empty one.
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import accumulate, chain, pairwise
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludus.llm.word_ids import WordIds
 from ludus.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -70,6 +76,18 @@ def split_pattern() -> re.Pattern:
 _BLANK_IN_RUN = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|\\Z)")
 
 
+@contextmanager
+def uncollected() -> Iterator[None]:
+    """No search for reference cycles: there are none among words and ids, and it costs a seventh of the time."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 class _Remembered(dict):
     """Ids by word. When it is full, what is not asked for again is forgotten."""
 
@@ -96,9 +114,13 @@ class Tokenizer:
         self.pieces = [b""] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
             self.pieces[rank] = piece
+        # Ranks of all single bytes and pairs of bytes; -1 where there is none.
+        byte = [bytes([b]) for b in range(256)]
+        self.singles = np.array([ranks.get(b, -1) for b in byte], np.int32)
+        self.doubles = np.array([ranks.get(a + b, -1) for a in byte for b in byte], np.int32)
         self.split = split_pattern()
         self.parts = _Remembered()  # ids by pre-token
-        self.words = _Remembered()  # ids by word, for the word after a blank
+        self.words = WordIds(self._after_blank, np.dtype(np.int32), 2 * REMEMBERED_WORDS)  # for words after a blank
 
     def merge(self, pretokens: list[bytes]) -> list[tuple[int, ...]]:
         """Ids of each pre-token. In each, the leftmost pair of the lowest rank merges first."""
@@ -107,14 +129,23 @@ class Tokenizer:
         fence = bytearray(n + 1)  # 1 where a pre-token begins, and at the end
         for start in starts:
             fence[start] = 1
-        ids = [rank_of(text[i : i + 1]) for i in range(n)]
+        ids = self.singles[codes := np.frombuffer(text, np.uint8)].tolist()
         follow = list(range(1, n + 2))  # linked list: start of the next part
         before = list(range(-1, n))  # and of the part before
-        filed = [-1] * (n + 1)  # rank under which a part and its successor are filed
-        buckets: dict[int, list[int]] = {}
+        # All pairs of single bytes are filed at once.
+        first = self.doubles[codes[:-1].astype(np.intp) << 8 | codes[1:]]
+        first[np.frombuffer(fence, bool)[1:n]] = -1
+        filed = [*first.tolist(), -1, -1]  # rank under which a part and its successor are filed
+        places = np.argsort(first, kind="stable")[np.count_nonzero(first < 0) :]
+        filled, at = np.unique(first[places], return_index=True)
+        ends = [*at[1:].tolist(), len(places)]
+        buckets: dict[int, list[int]] = {r: places[i:j].tolist() for r, i, j in zip(filled.tolist(), at.tolist(), ends)}
         bottom = [0] * ((len(self.pieces) >> WORD_BITS) + 1)
         top = 0  # bit w is set while bottom[w] is not 0, whose bits stand for filled buckets
-        fresh = [i for i in range(n - 1) if not fence[i + 1]]
+        for rank in buckets:
+            bottom[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
+            top |= 1 << (rank >> WORD_BITS)
+        fresh: list[int] = []
         while True:
             for i in fresh:
                 rank = rank_of(text[i : follow[follow[i]]])
@@ -200,23 +231,26 @@ class Tokenizer:
                 group, size = [], 0
         yield from self._encode_group(group)
 
+    def _after_blank(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word with a blank before it."""
+        with uncollected():
+            parts = [self.split.findall(" " + word) for word in words]
+            self._learn(set().union(*parts))
+            return [[*chain.from_iterable(map(self.parts.__getitem__, p))] for p in parts]
+
     def _encode_group(self, texts: list[str]) -> Iterator[list[int]]:
         """A text is cut at blanks, and its words are looked up. Only a text with
         longer runs of white space is cut into pre-tokens as a whole."""
-        cuts, pretokens = [], set()
-        for text in texts:
-            first, *words = [text] if _BLANK_IN_RUN.search(text) else text.split(" ")
-            first = self.split.findall(first)
-            pretokens.update(first)
-            cuts.append((first, words))
-        new = {word: self.split.findall(" " + word) for word in self.words.unknown(set().union(*(w for _, w in cuts)))}
-        pretokens.update(chain.from_iterable(new.values()))
-        self._learn(pretokens)
-        ids = self.parts.__getitem__
-        for word, parts in new.items():
-            self.words[word] = ids(parts[0]) if len(parts) == 1 else tuple(chain.from_iterable(map(ids, parts)))
-        for first, words in cuts:
-            yield [*chain.from_iterable(map(ids, first)), *chain.from_iterable(map(self.words.__getitem__, words))]
+        cuts = [(text, "", None) if _BLANK_IN_RUN.search(text) else text.partition(" ") for text in texts]
+        heads = [self.split.findall(head) for head, _, _ in cuts]
+        self._learn(set().union(*heads))
+        heads = [[*chain.from_iterable(map(self.parts.__getitem__, h))] for h in heads]
+        rests = pa.array([rest if blank else None for _, blank, rest in cuts], pa.large_string())
+        ids, ends = self.words.texts(pc.split_pattern(rests, " "))
+        start = 0
+        for head, end in zip(heads, ends.tolist()):
+            yield head + ids[start:end].tolist()
+            start = end
 
     def encode(self, text: str | None) -> list[int]:
         return next(self.encode_all([text]))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludus.session import fresh_path
@@ -23,17 +23,22 @@ from ludus.sources.tables import read_table, write_version
 
 # Word frequencies come from about this many labelled documents at most.
 TRAINING_DOCUMENTS = 20_000
-# The model keeps the most frequent (language, word) pairs.
+# Words in the model; every language has the same share of them for its most frequent ones.
 MAX_WORDS = 200_000
 LONGEST_GRAM = 5
 REMEMBERED_WORDS = 200_000
 UNKNOWN = "und"
 
+# Numeric signs such as a half or a Roman numeral match too, but are no letters.
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def _letters(found: list[str]) -> list[str]:
+    return [w for word in found if (w := word if word.isalpha() else "".join(filter(str.isalpha, word)))]
+
+
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall(text.lower()) if text else []
+    return _letters(_WORD.findall(text.lower())) if text else []
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -91,7 +96,8 @@ def learn_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS
     place = {lang: k for k, lang in enumerate(languages)}
     by_word: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
     by_gram: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    for lang, word, n in counts.orderBy(F.desc("n"), "lang", "word").limit(MAX_WORDS).collect():
+    ranked = counts.withColumn("r", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
+    for lang, word, n in ranked.where(F.col("r") <= MAX_WORDS // max(1, len(languages))).drop("r").collect():
         by_word[word][place[lang]] += n
         for size in range(1, LONGEST_GRAM + 1):
             for gram in grams(word, size):
@@ -110,7 +116,7 @@ class _Evidence(dict):
     def __missing__(self, chunk: str) -> np.ndarray | None:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        found = [self.model.evidence(word) for word in _WORD.findall(chunk)]
+        found = [self.model.evidence(word) for word in _letters(_WORD.findall(chunk))]
         made = self[chunk] = np.sum(found, axis=0) if found else None
         return made
 

@@ -22,7 +22,6 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, repeat
 from string import ascii_letters
 
 import numpy as np
@@ -35,6 +34,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ludus.llm.wavelet import TokenFile, pack
+from ludus.llm.word_ids import WordIds
 from ludus.session import fresh_path
 from ludus.sources.tables import read_table, write_version
 
@@ -59,12 +59,7 @@ class WordEncoder:
             [part for part, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(ascii_letters))]
             == [ascii_letters.lower()]
         )
-        self._forget()
-
-    def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
-        self.ids = np.zeros(0, self.kind)
-        self.ends = np.zeros(1, np.int64)
+        self.words = WordIds(self._ids, self.kind, REMEMBERED_WORDS)
 
     def _ids(self, words: list[str]) -> list[list[int]]:
         """The library's ids of each word."""
@@ -76,23 +71,6 @@ class WordEncoder:
         others = iter(rest)
         return [next(others).ids if ids is None else ids for ids in found]
 
-    def _slots(self, words: list[str]) -> np.ndarray:
-        """Places of the words in ``ends``; unknown ones are learned first."""
-        slots = np.fromiter(map(self.slots.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(slots < 0)
-        if len(unknown) and len(self.slots) + len(unknown) > REMEMBERED_WORDS:
-            self._forget()
-            unknown = np.arange(len(words))
-        if len(unknown):
-            new = [words[i] for i in unknown]
-            found = self._ids(new)
-            slots[unknown] = known = np.arange(len(self.slots), len(self.slots) + len(new))
-            self.slots.update(zip(new, known.tolist()))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), self.kind, sizes.sum())])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        return slots
-
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, each ended by ``end_id``; number of ids of each text)."""
         texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
@@ -100,19 +78,10 @@ class WordEncoder:
             texts = pc.ascii_lower(texts)
         # Fewer distinct words: a single stop after a letter is a word of its own in any case.
         words = pc.split_pattern(pc.replace_substring_regex(texts, "([A-Za-z])([.,]) ", r"\1 \2 "), " ")
-        coded = words.flatten().dictionary_encode()
-        slots = self._slots(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
-        starts = self.ends[slots]
-        sizes = self.ends[slots + 1] - starts
-        last_words = words.offsets.to_numpy()[1:] - 1  # even an empty text has one word, an empty one
-        sizes[last_words] += 1  # room for the end id
-        ends = np.cumsum(sizes)
-        places = np.repeat(starts - ends + sizes, sizes)
-        places += np.arange(len(places))
-        text_ends = ends[last_words]
-        ids = self.ids.take(places, mode="clip")
-        ids[text_ends - 1] = end_id
-        return ids, np.diff(text_ends, prepend=0)
+        # Even an empty text has one word, an empty one.
+        ids, ends = self.words.texts(words, room=1)
+        ids[ends - 1] = end_id
+        return ids, np.diff(ends, prepend=0)
 
 
 @lru_cache(maxsize=1)

@@ -28,7 +28,8 @@ from ludus.sources.tables import read_table, write_version
 
 # A lexicon is learned from about this many labelled documents at most.
 TRAINING_DOCUMENTS = 20_000
-MAX_ENTRIES = 5_000
+# Terms a task counts before it passes the counts on.
+HELD_TERMS = 50_000
 MIN_STEM, MAX_STEM = 4, 12
 
 # Letters of other scripts that look like Latin ones, and signs used in their place.
@@ -101,14 +102,20 @@ def _least_shingle(texts: pd.Series) -> pd.Series:
 def _counted(docs: DataFrame, terms_of) -> DataFrame:
     """(term, toxic, clean): in how many toxic and clean documents each term occurs."""
 
+    def table(counts: tuple[Counter, Counter]) -> pd.DataFrame:
+        terms = list(counts[0].keys() | counts[1].keys())
+        return pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms], "clean": [counts[0][t] for t in terms]},
+                            columns=["term", "toxic", "clean"])
+
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             counts = (Counter(), Counter())
             for text, toxic in zip(part["text"], part["toxic"]):
                 counts[toxic].update(terms_of(fold(text)))
-            terms = list(counts[0].keys() | counts[1].keys())
-            yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms], "clean": [counts[0][t] for t in terms]},
-                               columns=["term", "toxic", "clean"])
+                if len(counts[0]) + len(counts[1]) > HELD_TERMS:
+                    yield table(counts)
+                    counts = (Counter(), Counter())
+            yield table(counts)
 
     return docs.mapInPandas(count, "term string, toxic long, clean long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
@@ -175,11 +182,9 @@ def learn_lexicon(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     evidence = F.col("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0.0)
     stems = (
         _counted(sample, _stems).where((F.col("toxic") >= 3) & (share > (1 + base) / 2))
-        .where(evidence > math.log(10 * (toxic + clean)))
-        .orderBy(evidence.desc(), "term").limit(4 * MAX_ENTRIES).collect()
+        .where(evidence > math.log(10 * (toxic + clean))).collect()  # from a bounded sample
     )
     weights = _select([tuple(r) for r in stems], toxic, clean)
-    weights = dict(sorted(weights.items(), key=lambda w: (-w[1], w[0]))[:MAX_ENTRIES])
 
     # Two-word phrases that hold an entry but occur in clean documents.
     plain = Scorer(Lexicon(weights))
@@ -194,11 +199,8 @@ def learn_lexicon(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
                     found.add(around[a.start() : b.end()])
         return found
 
-    spared = (
-        _counted(sample, phrases).where((F.col("clean") >= 5) & (share < base / 2))
-        .orderBy(F.col("clean").desc(), "term").limit(MAX_ENTRIES).collect()
-    )
-    exceptions = [r["term"] for r in spared]
+    spared = _counted(sample, phrases).where((F.col("clean") >= 5) & (share < base / 2)).collect()
+    exceptions = sorted(r["term"] for r in spared)
 
     scorer = Scorer(Lexicon(weights, exceptions))
     total = F.pandas_udf(lambda texts: texts.map(lambda text: scorer.total(fold(text))).astype(float), "double")
@@ -215,7 +217,7 @@ def learn_lexicon(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
 
 def toxicity_column(spark: SparkSession, lexicon: Lexicon, column: str | Column) -> Column:
     """Probability that a text is toxic; a NULL text counts as an empty one."""
-    shared = spark.sparkContext.broadcast(lexicon)  # at most 2 * MAX_ENTRIES strings
+    shared = spark.sparkContext.broadcast(lexicon)  # learned from a bounded sample
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
