@@ -40,8 +40,11 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # Ranks per word of the bitmap's lower level: 2**9.
 WORD_BITS = 9
 WORD_MASK = (1 << WORD_BITS) - 1
-# Words whose ids a worker remembers: up to twice as many, the oldest unused half goes first.
-REMEMBERED_WORDS = 250_000
+# Words whose ids a worker remembers, and pre-tokens: up to twice as many, the oldest unused half goes first.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PARTS = 150_000
+# Texts that are held as Python strings at once.
+SLICE_TEXTS = 500
 # Characters of text whose new words are merged together.
 GROUP_CHARS = 2_000_000
 # Unicode white space, as the split pattern means it.
@@ -97,7 +100,7 @@ class _Remembered(dict):
 
     def unknown(self, words: set[str]) -> set[str]:
         """Those of the words that must be learned; all others can then be looked up."""
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_PARTS:
             self.older = dict(self)
             self.clear()
         missing = words.difference(self)
@@ -120,7 +123,7 @@ class Tokenizer:
         self.doubles = np.array([ranks.get(a + b, -1) for a in byte for b in byte], np.int32)
         self.split = split_pattern()
         self.parts = _Remembered()  # ids by pre-token
-        self.words = WordIds(self._after_blank, np.dtype(np.int32), 2 * REMEMBERED_WORDS)  # for words after a blank
+        self.words = WordIds(self._after_blank, np.dtype(np.int32), REMEMBERED_WORDS)  # for words after a blank
 
     def merge(self, pretokens: list[bytes]) -> list[tuple[int, ...]]:
         """Ids of each pre-token. In each, the leftmost pair of the lowest rank merges first."""
@@ -222,6 +225,10 @@ class Tokenizer:
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
         """Ids of each whole text, in order."""
+        return map(np.ndarray.tolist, self.encode_arrays(texts))
+
+    def encode_arrays(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """As ``encode_all``, without a Python object for each id."""
         group, size = [], 0
         for text in texts:
             group.append(text or "")
@@ -238,7 +245,7 @@ class Tokenizer:
             self._learn(set().union(*parts))
             return [[*chain.from_iterable(map(self.parts.__getitem__, p))] for p in parts]
 
-    def _encode_group(self, texts: list[str]) -> Iterator[list[int]]:
+    def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
         """A text is cut at blanks, and its words are looked up. Only a text with
         longer runs of white space is cut into pre-tokens as a whole."""
         cuts = [(text, "", None) if _BLANK_IN_RUN.search(text) else text.partition(" ") for text in texts]
@@ -249,7 +256,7 @@ class Tokenizer:
         ids, ends = self.words.texts(pc.split_pattern(rests, " "))
         start = 0
         for head, end in zip(heads, ends.tolist()):
-            yield head + ids[start:end].tolist()
+            yield np.concatenate([np.array(head, np.int32), ids[start:end]])
             start = end
 
     def encode(self, text: str | None) -> list[int]:
@@ -264,7 +271,13 @@ def load_ranks(lines: list[str]) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in (line.split() for line in lines if line.strip())}
 
 
-@lru_cache(maxsize=2)
+def strings(texts: pa.Array) -> Iterator[str | None]:
+    """The texts one by one; only some are Python strings at a time."""
+    for k in range(0, len(texts), SLICE_TEXTS):
+        yield from texts.slice(k, SLICE_TEXTS).to_pylist()
+
+
+@lru_cache(maxsize=1)
 def _tokenizer(broadcast_id: int, holder) -> Tokenizer:
     return Tokenizer(holder.value)
 
@@ -290,11 +303,13 @@ def encode_column(spark: SparkSession, column, rank_file: str | None = None):
     """Column of token ids (array of int) of a text column."""
     shared = _Shared(spark, rank_file or default_rank_file())
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = shared.tokenizer()
         for part in texts:
-            yield pd.Series(list(tokenizer.encode_all(part)), dtype=object)
+            found = list(tokenizer.encode_arrays(strings(part)))
+            ends = np.cumsum([0, *map(len, found)])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
     return encode(F.col(column) if isinstance(column, str) else column)
 
@@ -317,17 +332,18 @@ def digest_column(spark: SparkSession, column, rank_file: str | None = None):
     ids are decoded again, and only digests leave the task."""
     shared = _Shared(spark, rank_file or default_rank_file())
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = shared.tokenizer()
         decimal = list(map(str, range(len(tokenizer.pieces))))
         for part in texts:
             rows = []
-            for ids in tokenizer.encode_all(part):
+            for ids in tokenizer.encode_all(strings(part)):
                 written = " ".join(map(decimal.__getitem__, ids)).encode("ascii")
-                rows.append((len(ids), hashlib.sha256(written).hexdigest(),
-                             hashlib.sha256(tokenizer.decode(ids)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+                rows.append((len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(tokenizer.decode(ids)).hexdigest()))
+            names, kinds = ["n_tokens", "ids_sha256", "decoded_sha256"], [pa.int64(), pa.string(), pa.string()]
+            columns = zip(*rows) if rows else [[]] * 3
+            yield pa.StructArray.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds)], names)
 
     return digest(F.col(column) if isinstance(column, str) else column)
 

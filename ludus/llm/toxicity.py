@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ from ludus.sources.tables import read_table, write_version
 TRAINING_DOCUMENTS = 20_000
 # Terms a task counts before it passes the counts on.
 HELD_TERMS = 50_000
+# Texts that are held as Python strings at once.
+SLICE_TEXTS = 500
 MIN_STEM, MAX_STEM = 4, 12
 
 # Letters of other scripts that look like Latin ones, and signs used in their place.
@@ -115,7 +118,8 @@ def _counted(docs: DataFrame, terms_of) -> DataFrame:
                 if len(counts[0]) + len(counts[1]) > HELD_TERMS:
                     yield table(counts)
                     counts = (Counter(), Counter())
-            yield table(counts)
+            if counts[0] or counts[1]:
+                yield table(counts)
 
     return docs.mapInPandas(count, "term string, toxic long, clean long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
@@ -219,11 +223,12 @@ def toxicity_column(spark: SparkSession, lexicon: Lexicon, column: str | Column)
     """Probability that a text is toxic; a NULL text counts as an empty one."""
     shared = spark.sparkContext.broadcast(lexicon)  # learned from a bounded sample
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(shared.value)
         for part in texts:
-            yield pd.Series([scorer.score(text) for text in part], dtype=float)
+            slices = (part.slice(k, SLICE_TEXTS).to_pylist() for k in range(0, len(part), SLICE_TEXTS))
+            yield pa.array([scorer.score(text) for some in slices for text in some], pa.float64())
 
     return score(F.col(column) if isinstance(column, str) else column)
 

@@ -42,6 +42,8 @@ class WordIds:
         """(ids of all texts, end of each text among them) for lists of words. Each text with
         words gets ``room`` places more at its end, whose content is undefined."""
         coded = words.flatten().dictionary_encode()
+        if isinstance(coded, pa.ChunkedArray):
+            coded = coded.combine_chunks()
         slots = self._slots(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         starts = self.ends[slots]
         sizes = self.ends[slots + 1] - starts
