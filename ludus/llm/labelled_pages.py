@@ -41,4 +41,24 @@ LABELLED_PAGES = [
     <div class="comment reply"><p>{_S}</p></div><div class="comment"><p>{_S}</p></div></div></article>
     <section class="comments discussion" data-main=0><h2>Comments</h2><p>{_S}</p><ul class="comment-list"><li class="comment">{_S}</li>
     <li class="comment">{_S}</li></ul></section><div class="comment responses" data-main=0><p>{_S}</p></div></body></html>""",
+    # Pages whose elements have no telling names.
+    f"""<html><body><div data-main=1><h1>Title</h1><p>{_S}</p><p>{_S}</p></div></body></html>""",
+    f"""<html><body data-main=1><p>{_S}</p></body></html>""",
+    f"""<html><body data-main=1><div>{_S}</div></body></html>""",
+    f"""<html><body data-main=1>{_S}</body></html>""",
+    f"""<p data-main=1>{_S}</p>""",
+    f"""<div data-main=1>{_S}</div>""",
+    f"""<div data-main=1><p>{_S}</p></div>""",
+    f"""<html><body data-main=1><h1>Title</h1><p>{_S}</p><p>{_S}</p><p>Short.</p></body></html>""",
+    f"""<html><body><div data-main=0><a href=/a>Home</a> <a href=/b>News</a> <a href=/c>Sport</a></div>
+    <div data-main=1><div><h2>Title</h2><div>{_S}</div><div>{_S}</div></div></div>
+    <div data-main=0><a href=/d>Terms</a> <a href=/e>Imprint</a></div></body></html>""",
+    f"""<html><body><main data-main=1><h1>Title</h1><details><summary>Part</summary><p>{_S}</p></details><details><p>{_S}</p></details></main></body></html>""",
+    f"""<html><body><div data-main=1><h1>Title</h1><p>{_S}</p><p>{_S}</p><form data-main=0><p>Subscribe to our letter, it is free.</p><div>Mail</div></form>
+    <p>{_S}</p></div><div id="disqus_thread" data-main=0><p>{_S}</p><p>Nice.</p></div></body></html>""",
+    f"""<html><body><article data-main=1><p>{_S}</p><form data-main=0><fieldset><p>{_S}</p><p>Name</p></fieldset></form><p>{_S}</p></article>
+    <div id="disqus_thread" data-main=0><div>{_S}</div></div></body></html>""",
+    f"""<html><body><article data-main=1><h1>Title</h1><p>{_S}</p><form data-main=0><p>Your name</p></form><p>{_S}</p><form data-main=0><p>{_S}</p></form>
+    <form data-main=0><div>Search</div></form></article><form data-main=0><p>Search the site</p></form></body></html>""",
+    f"""<html><body><main data-main=1><form data-main=0><p>{_S}</p><p>Send</p></form><p>{_S}</p><form data-main=0>Mail</form></main></body></html>""",
 ]

@@ -58,6 +58,7 @@ def parse(page: str) -> Page:
     """The element tree of any text; wrong or missing end tags are tolerated."""
     out = Page([-1], [("html", "")], [0], [0], [])
     open_, here, at, link = [(0, "html")], [], 0, False
+    depth = Counter()  # started elements without an end tag so far, by tag; never too few
 
     def end_block() -> None:
         if here:
@@ -89,13 +90,16 @@ def parse(page: str) -> Page:
                 end_block()
             continue
         if tag in UNSEEN:
-            if not closing and not attributes.endswith("/"):
+            if not closing and not (tag == "svg" and attributes.endswith("/")):  # others cannot close themselves
                 stop = re.compile(f"</{re.escape(tag)}[^>]*(?:>|\\Z)", re.I).search(page, at)
                 at = stop.end() if stop else size
             continue
         end_block()
         link = False
         if closing:
+            if not depth[tag]:
+                continue
+            depth[tag] -= 1
             for k in range(len(open_) - 1, 0, -1):
                 if open_[k][1] == tag:
                     del open_[k:]
@@ -116,6 +120,7 @@ def parse(page: str) -> Page:
         out.chars.append(0)
         out.linked.append(0)
         open_.append((len(out.parents) - 1, tag))
+        depth[tag] += 1
     end_block()
     return out
 
@@ -184,6 +189,8 @@ class Model:
         if not text:
             return ""
         page = parse(text)
+        if len(page.parents) == 1:  # without elements, all is text
+            return " ".join(block for _, block in page.blocks)
         main = self.marginals(page)
         return " ".join(block for element, block in page.blocks if main[element] >= 0.5)
 
