@@ -48,10 +48,6 @@ def typed_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.typed_catalog(Store(spark, base_dir).game_rows)
 
 
-def catalog_import(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Store(spark, base_dir).catalog
-
-
 def catalog_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.catalog_duplicates(Store(spark, base_dir).game_rows)
 

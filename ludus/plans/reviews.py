@@ -29,10 +29,6 @@ def typed_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return RV.typed_reviews(Store(spark, base_dir).review_rows)
 
 
-def review_import(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Store(spark, base_dir).reviews
-
-
 def reviews_of_known_games(spark: SparkSession, base_dir: str) -> DataFrame:
     s = Store(spark, base_dir)
     kept, orphans = RV.reviews_of_known_games(s.review_rows, s.game_rows.select("appid"))
