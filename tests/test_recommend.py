@@ -1,9 +1,12 @@
 """The recommender's pruned Spark plan against a plain nested-loop model."""
 
 import brute
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ludus.operators import recommend as RC
+from ludus.operators.matching import scoring_pairs, top_columns, top_matches
 from ludus.plans.store import Store
 
 
@@ -108,3 +111,40 @@ def test_salted_join_matches_plain_join(spark):
     for buckets in (1, 3, 8):
         salted = sorted(tuple(r) for r in salted_join(left, right, ["k"], "rid", buckets).select("lid", "rid").collect())
         assert salted == plain
+
+
+def _tagged(spark, n, start=0):
+    """Made-up rows with ids, and tags that repeat in varying combinations."""
+    tags = [F.when(F.col("id") % k > 0, F.array(F.col("id") % k, F.col("id") % 3 + 10)).otherwise(F.array().cast("array<bigint>")).alias(name)
+            for k, name in ((4, "genre"), (5, "category"), (7, "platform"), (2, "price"))]
+    return spark.range(start, start + n).select("id", *tags, F.lit(3).alias("k"))
+
+
+@pytest.mark.parametrize("kinds", [("genre",), ("category",), ("platform",), ("price",), tuple(RC.SCORE_WEIGHTS)])
+def test_pairs_of_several_blocks_are_not_shuffled(spark, kinds):
+    left, right = _tagged(spark, 70), _tagged(spark, 90, 1000)
+    pairs = scoring_pairs(left, right, kinds, RC._points, block_rows=(20, 30))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "FlatMapCoGroups" not in plan
+    rows = [[r.asDict() for r in df.collect()] for df in (left, right)]
+    points = {(a["id"], b["id"]): sum(RC.SCORE_WEIGHTS[k] * len({*a[k]} & {*b[k]}) for k in kinds) for a in rows[0] for b in rows[1]}
+    assert {(r.left_id, r.right_id): r.score for r in pairs.collect()} == {p: s for p, s in points.items() if s}
+
+
+def test_similar_rows_of_several_blocks(spark):
+    rows = _tagged(spark, 80)
+    pairs = scoring_pairs(rows, rows, RC.TASTE_FACETS, RC._similarity, block_rows=(20, 30))
+    assert "CartesianProduct" in pairs._jdf.queryExecution().executedPlan().toString()
+    found = {(r.left_id, r.right_id): r.score for r in pairs.collect()}
+    best = top_matches(rows, rows, RC.TASTE_FACETS, RC._similarity, block_rows=(20, 30)).collect()
+    assert len(best) == 80
+    for r in best:
+        expected = sorted((-found.get((r.id, other), 0.0), other) for other in range(80))[:3]
+        assert [(e.loss, e.id) for e in r.top] == expected
+
+
+@pytest.mark.parametrize("width", [50, 5_000])
+def test_top_columns_prefer_the_left_among_equals(width):
+    scores = np.random.default_rng(3).integers(0, 6, (20, width)).astype(np.float32)
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :7]
+    assert (top_columns(scores, 7) == expected).all()
