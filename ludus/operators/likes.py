@@ -44,7 +44,7 @@ def liked_together(likes: DataFrame) -> DataFrame:
     likes = write_version(likes.select("player_id", "appid"), fresh_path(spark, "likes"))
     others = likes.select("player_id", F.col("appid").alias("other_appid"))
     pairs = write_version(
-        salted_join(likes, others, ["player_id"], "other_appid").where(F.col("appid") < F.col("other_appid"))
+        salted_join(likes, others, ["player_id"], "other_appid", both_large=True).where(F.col("appid") < F.col("other_appid"))
         .groupBy("appid", "other_appid").agg(F.count(F.lit(1)).alias("shared")),
         fresh_path(spark, "liked-pairs"),
     )
@@ -83,8 +83,8 @@ def most_liked_picks(players: DataFrame, known: DataFrame, games: DataFrame, n:
     reach = players.join(known.groupBy("player_id").agg(F.count(F.lit(1)).alias("m")), "player_id", "left")
     offered = reach.select("player_id", F.explode(F.sequence(F.lit(1), F.coalesce("m", F.lit(0)) + n)).alias("place"))
     # Every player asks for the first places, so the players are spread and the games copied.
-    allowed = salted_join(games, offered.withColumn("place", F.col("place").cast("bigint")), ["place"], "player_id").join(
-        known, ["player_id", "appid"], "left_anti")
+    allowed = salted_join(games, offered.withColumn("place", F.col("place").cast("bigint")), ["place"], "player_id", both_large=True).join(
+        known.hint("merge"), ["player_id", "appid"], "left_anti")
     return _best(allowed, "player_id", n, F.col("place")).select("player_id", "rank", "appid")
 
 
@@ -111,8 +111,8 @@ def next_game_picks(rest: DataFrame, all_games: DataFrame, n: int = NEXT_PICKS)
     )
     popular = write_version(most_liked_picks(likes.select("player_id").distinct(), known, games, n), fresh_path(spark, "most-liked"))
     scored = (
-        salted_join(related, likes, ["appid"], "player_id").groupBy("player_id", F.col("other_appid").alias("appid"))
-        .agg(F.sum("points").alias("points")).join(known, ["player_id", "appid"], "left_anti")
+        salted_join(related, likes, ["appid"], "player_id", both_large=True).groupBy("player_id", F.col("other_appid").alias("appid"))
+        .agg(F.sum("points").alias("points")).join(known.hint("merge"), ["player_id", "appid"], "left_anti")
         .select("player_id", "appid", "points", F.lit(0).alias("after"))
     )
     both = _best(scored, "player_id", n, F.desc("points"), F.col("appid")).drop("rank").unionByName(

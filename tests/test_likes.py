@@ -3,9 +3,11 @@
 import collections
 import datetime as dt
 import random
+import re
 from fractions import Fraction
 
 import duckdb
+from pyspark.sql import functions as F
 
 from ludus.operators import likes as L
 from ludus.plans import likes as PL
@@ -86,3 +88,13 @@ def test_without_reviews(spark):
     assert L.also_liked_games(empty).count() == 0
     rest, held = L.hold_back(L.latest_opinions(empty))
     assert L.next_game_picks(rest, empty.select("appid"))[0].count() == held.count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_known_and_copied_games_are_not_broadcast(spark):
+    rows = spark.range(30).select(F.col("id").alias("player_id"), F.col("id").alias("appid"), F.col("id").alias("place"))
+    plan = _plan(L.most_liked_picks(rows.select("player_id"), rows.select("player_id", "appid"), rows.select("appid", "place")))
+    assert re.search(r"SortMergeJoin \[place.*Inner", plan) and re.search(r"SortMergeJoin \[player_id.*LeftAnti", plan)
