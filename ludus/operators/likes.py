@@ -124,6 +124,6 @@ def next_game_picks(rest: DataFrame, all_games: DataFrame, n: int = NEXT_PICKS)
 
 def hit_rate(picks: DataFrame, held: DataFrame) -> DataFrame:
     """(held_back, hits, hit_rate): how many of the held-back likes are among their player's picks."""
-    hits = held.join(picks.select("player_id", "appid", F.lit(1).alias("hit")), ["player_id", "appid"], "left")
+    hits = held.join(picks.select("player_id", "appid", F.lit(1).alias("hit")).hint("merge"), ["player_id", "appid"], "left")
     return hits.agg(F.count(F.lit(1)).alias("held_back"), F.count("hit").alias("hits")).withColumn(
         "hit_rate", F.try_divide("hits", "held_back"))

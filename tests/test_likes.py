@@ -98,3 +98,10 @@ def test_known_and_copied_games_are_not_broadcast(spark):
     rows = spark.range(30).select(F.col("id").alias("player_id"), F.col("id").alias("appid"), F.col("id").alias("place"))
     plan = _plan(L.most_liked_picks(rows.select("player_id"), rows.select("player_id", "appid"), rows.select("appid", "place")))
     assert re.search(r"SortMergeJoin \[place.*Inner", plan) and re.search(r"SortMergeJoin \[player_id.*LeftAnti", plan)
+
+
+def test_picks_are_not_broadcast_to_count_hits(spark):
+    pairs = spark.range(30).select(F.col("id").alias("player_id"), F.col("id").alias("appid"))
+    rates = L.hit_rate(pairs.where("appid < 15"), pairs)
+    assert "Broadcast" not in _plan(rates)
+    assert [tuple(r) for r in rates.collect()] == [(30, 15, 0.5)]
