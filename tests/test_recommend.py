@@ -2,9 +2,11 @@
 
 import brute
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ludus.operators import matching
 from ludus.operators import recommend as RC
 from ludus.operators.matching import scoring_pairs, top_columns, top_matches
 from ludus.plans.store import Store
@@ -148,3 +150,25 @@ def test_top_columns_prefer_the_left_among_equals(width):
     scores = np.random.default_rng(3).integers(0, 6, (20, width)).astype(np.float32)
     expected = np.argsort(-scores, axis=1, kind="stable")[:, :7]
     assert (top_columns(scores, 7) == expected).all()
+
+
+@pytest.mark.parametrize("names, score", [(tuple(RC.SCORE_WEIGHTS), RC._points), (RC.TASTE_FACETS, RC._similarity)])
+def test_a_search_stops_early_and_finds_the_same_rows(monkeypatch, names, score):
+    draw = np.random.default_rng(5)
+
+    def block(n, start):
+        """Made-up rows with up to four tags of each kind."""
+        lists = {name: pa.array([np.sort(draw.choice(9, draw.integers(0, 5), replace=False)) * 7919 + 1 for _ in range(n)], pa.list_(pa.int64()))
+                 for name in names}
+        return pa.table({"id": np.arange(start, start + n), "k": pa.array(np.full(n, 5, np.int32)), **lists})
+
+    left, right = block(60, 0), block(700, 100)
+
+    def tops():
+        return pa.Table.from_batches(matching._best_of_block(names, score)(left, right)).sort_by("id").to_pylist()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(matching, "_scored", None)  # scores of all pairs are not needed
+        found = tops()
+    monkeypatch.setattr(matching, "WAYS", 0)
+    assert len(found) == 60 and found == tops()
