@@ -1,12 +1,13 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Merging follows a rank queue: every adjacent pair that the vocabulary knows is
-filed in the bucket of its merge rank by its place in a linked list of parts; a
-two-level bitmap over the ranks finds the lowest filled bucket by find-first-set,
-and entries made stale by an earlier merge are skipped when they surface. The
-cost is near linear in the bytes, however long a pre-token is, where rescanning
-for the best pair would be quadratic. Pre-tokens that a worker meets for the
-first time go through one queue together, side by side, and are remembered.
+New pre-tokens are merged side by side in flat arrays: each round merges the
+leftmost pair of the lowest rank in every one of them. Few need many rounds; those
+still open after ``ROUNDS`` follow a rank queue instead: every adjacent pair that
+the vocabulary knows is filed in the bucket of its merge rank by its place in a
+linked list of parts; a two-level bitmap over the ranks finds the lowest filled
+bucket by find-first-set, and entries made stale by an earlier merge are skipped
+when they surface. The cost is near linear in the bytes, however long a pre-token
+is, where rescanning for the best pair would be quadratic.
 
 Ids equal those of the ``tiktoken`` library for the same rank file and split
 pattern, without special tokens. A NULL text counts as an empty one.
@@ -15,16 +16,14 @@ pattern, without special tokens. A NULL text counts as an empty one.
 from __future__ import annotations
 
 import base64
-import gc
 import hashlib
 import os
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -40,13 +39,17 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # Ranks per word of the bitmap's lower level: 2**9.
 WORD_BITS = 9
 WORD_MASK = (1 << WORD_BITS) - 1
-# Words whose ids a worker remembers, and pre-tokens: up to twice as many, the oldest unused half goes first.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PARTS = 150_000
+# Words whose ids a worker remembers, and pre-tokens of texts that are not cut at blanks.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PARTS = 100_000
+# Merges of a pre-token side by side with others, before it goes through the queue.
+ROUNDS = 32
+# Stands for a pair that the vocabulary does not know.
+UNKNOWN = np.iinfo(np.int32).max
 # Texts that are held as Python strings at once.
 SLICE_TEXTS = 500
 # Characters of text whose new words are merged together.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 # Unicode white space, as the split pattern means it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -79,36 +82,6 @@ def split_pattern() -> re.Pattern:
 _BLANK_IN_RUN = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|\\Z)")
 
 
-@contextmanager
-def uncollected() -> Iterator[None]:
-    """No search for reference cycles: there are none among words and ids, and it costs a seventh of the time."""
-    enabled = gc.isenabled()
-    gc.disable()
-    try:
-        yield
-    finally:
-        if enabled:
-            gc.enable()
-
-
-class _Remembered(dict):
-    """Ids by word. When it is full, what is not asked for again is forgotten."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.older: dict[str, tuple[int, ...]] = {}
-
-    def unknown(self, words: set[str]) -> set[str]:
-        """Those of the words that must be learned; all others can then be looked up."""
-        if len(self) > REMEMBERED_PARTS:
-            self.older = dict(self)
-            self.clear()
-        missing = words.difference(self)
-        known = missing.intersection(self.older)
-        self.update((word, self.older[word]) for word in known)
-        return missing - known
-
-
 class Tokenizer:
     """Encodes and decodes with one vocabulary of byte strings and their ranks."""
 
@@ -121,12 +94,66 @@ class Tokenizer:
         byte = [bytes([b]) for b in range(256)]
         self.singles = np.array([ranks.get(b, -1) for b in byte], np.int32)
         self.doubles = np.array([ranks.get(a + b, -1) for a in byte for b in byte], np.int32)
+        # Ranks of all pairs of pieces, by the ranks of both.
+        pairs = np.fromiter(chain.from_iterable(
+            (ranks[piece[:k]] * len(self.pieces) + ranks[piece[k:]], rank) for piece, rank in ranks.items()
+            for k in range(1, len(piece)) if piece[:k] in ranks and piece[k:] in ranks), np.int64).reshape(-1, 2)
+        self.pairs, self.pair_ranks = pairs[np.argsort(pairs[:, 0])].T.copy()
         self.split = split_pattern()
-        self.parts = _Remembered()  # ids by pre-token
+        self.parts = WordIds(self._pretoken_ids, np.dtype(np.int32), REMEMBERED_PARTS)
         self.words = WordIds(self._after_blank, np.dtype(np.int32), REMEMBERED_WORDS)  # for words after a blank
 
-    def merge(self, pretokens: list[bytes]) -> list[tuple[int, ...]]:
-        """Ids of each pre-token. In each, the leftmost pair of the lowest rank merges first."""
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank under which each two parts merge."""
+        if not len(self.pairs):
+            return np.full(len(left), UNKNOWN, np.int32)
+        asked = left.astype(np.int64) * len(self.pieces) + right
+        at = np.minimum(np.searchsorted(self.pairs, asked), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == asked, self.pair_ranks[at], UNKNOWN).astype(np.int32)
+
+    def merge(self, pretokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all pre-tokens, number of ids of each). In each, the leftmost pair of the lowest rank merges first."""
+        lengths = np.fromiter(map(len, pretokens), np.int64, len(pretokens))
+        codes = np.frombuffer(b"".join(pretokens), np.uint8).astype(np.intp)
+        parts, owners = self.singles[codes], np.repeat(np.arange(len(pretokens), dtype=np.int32), lengths)
+        ranks = np.append(self.doubles[codes[:-1] << 8 | codes[1:]], np.int32(-1))[: len(codes)]  # of a part and the next
+        ranks[ranks < 0] = UNKNOWN
+        ranks[np.cumsum(lengths) - 1] = UNKNOWN
+        done = []
+        for _ in range(ROUNDS):
+            if not len(parts):
+                break
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            sizes = np.diff(starts, append=len(parts))
+            least = np.minimum.reduceat(ranks, starts)
+            still = least != UNKNOWN
+            if not still.all():
+                kept = np.repeat(still, sizes)
+                done.append((parts[~kept], owners[~kept]))
+                parts, owners, ranks = parts[kept], owners[kept], ranks[kept]
+                least, sizes = least[still], sizes[still]
+            lowest = np.flatnonzero(ranks == np.repeat(least, sizes))
+            lowest = lowest[np.diff(owners[lowest], prepend=-1) != 0]
+            parts[lowest] = least
+            kept = np.ones(len(parts), bool)
+            kept[lowest + 1] = False
+            parts, owners, ranks = parts[kept], owners[kept], ranks[kept]
+            merged = lowest - np.arange(len(lowest))  # their places, now that one part of each pre-token before is gone
+            ranks[merged] = UNKNOWN
+            for left in (merged[merged > 0] - 1, merged[merged < len(parts) - 1]):
+                left = left[owners[left] == owners[left + 1]]
+                ranks[left] = self._pair_ranks(parts[left], parts[left + 1])
+        if len(parts):
+            rest = np.unique(owners)
+            found = self._merge_by_queue([pretokens[i] for i in rest])
+            done.append((np.array([*chain.from_iterable(found)], np.int32), np.repeat(rest, [*map(len, found)])))
+        if not done:
+            return parts, lengths
+        parts, owners = map(np.concatenate, zip(*done))
+        return parts[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(pretokens))
+
+    def _merge_by_queue(self, pretokens: list[bytes]) -> list[tuple[int, ...]]:
+        """Ids of each pre-token, by the rank queue."""
         text, rank_of, n = b"".join(pretokens), self.ranks.get, sum(map(len, pretokens))
         starts = [0, *accumulate(map(len, pretokens))]
         fence = bytearray(n + 1)  # 1 where a pre-token begins, and at the end
@@ -212,16 +239,17 @@ class Tokenizer:
             made.append(tuple(own))
         return made
 
-    def _learn(self, pretokens: set[str]) -> None:
-        """Remember the ids of pre-tokens."""
-        new = []
-        for part in self.parts.unknown(pretokens):
-            piece = part.encode("utf-8")
-            if piece in self.ranks:
-                self.parts[part] = (self.ranks[piece],)
-            else:
-                new.append((part, piece))
-        self.parts.update(zip((part for part, _ in new), self.merge([piece for _, piece in new])))
+    def _pretoken_ids(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all pre-tokens, number of ids of each). One that is a piece of the vocabulary is not merged."""
+        pieces = [part.encode("utf-8") for part in pretokens]
+        whole = np.fromiter(map(self.ranks.get, pieces, repeat(-1)), np.int32, len(pieces))
+        new = np.flatnonzero(whole < 0)
+        ids, found = self.merge([pieces[i] for i in new])
+        sizes = np.ones(len(pieces), np.int64)
+        sizes[new] = found
+        made = np.repeat(whole, sizes)
+        made[np.repeat(whole < 0, sizes)] = ids
+        return made, sizes
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
         """Ids of each whole text, in order."""
@@ -238,26 +266,23 @@ class Tokenizer:
                 group, size = [], 0
         yield from self._encode_group(group)
 
-    def _after_blank(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word with a blank before it."""
-        with uncollected():
-            parts = [self.split.findall(" " + word) for word in words]
-            self._learn(set().union(*parts))
-            return [[*chain.from_iterable(map(self.parts.__getitem__, p))] for p in parts]
+    def _after_blank(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all words, number of ids of each), each word with a blank before it."""
+        parts = [self.split.findall(" " + word) for word in words]
+        ids, sizes = self._pretoken_ids([*chain.from_iterable(parts)])
+        return ids, np.add.reduceat(sizes, np.cumsum([0, *map(len, parts)])[:-1])
 
     def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
         """A text is cut at blanks, and its words are looked up. Only a text with
         longer runs of white space is cut into pre-tokens as a whole."""
         cuts = [(text, "", None) if _BLANK_IN_RUN.search(text) else text.partition(" ") for text in texts]
-        heads = [self.split.findall(head) for head, _, _ in cuts]
-        self._learn(set().union(*heads))
-        heads = [[*chain.from_iterable(map(self.parts.__getitem__, h))] for h in heads]
+        heads = pa.array([self.split.findall(head) for head, _, _ in cuts], pa.large_list(pa.large_string()))
         rests = pa.array([rest if blank else None for _, blank, rest in cuts], pa.large_string())
-        ids, ends = self.words.texts(pc.split_pattern(rests, " "))
-        start = 0
-        for head, end in zip(heads, ends.tolist()):
-            yield np.concatenate([np.array(head, np.int32), ids[start:end]])
-            start = end
+        (first, first_ends), (ids, ends) = self.parts.texts(heads), self.words.texts(pc.split_pattern(rests, " "))
+        first_start = start = 0
+        for first_end, end in zip(first_ends.tolist(), ends.tolist()):
+            yield np.concatenate([first[first_start:first_end], ids[start:end]])
+            first_start, start = first_end, end
 
     def encode(self, text: str | None) -> list[int]:
         return next(self.encode_all([text]))
@@ -307,9 +332,11 @@ def encode_column(spark: SparkSession, column, rank_file: str | None = None):
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = shared.tokenizer()
         for part in texts:
-            found = list(tokenizer.encode_arrays(strings(part)))
-            ends = np.cumsum([0, *map(len, found)])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+            # The ids of a whole batch of long texts would fill much memory.
+            for k in range(0, max(1, len(part)), SLICE_TEXTS):
+                found = list(tokenizer.encode_arrays(strings(part.slice(k, SLICE_TEXTS))))
+                ends = np.cumsum([0, *map(len, found)])
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
     return encode(F.col(column) if isinstance(column, str) else column)
 

@@ -22,6 +22,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from string import ascii_letters
 
 import numpy as np
@@ -61,8 +62,13 @@ class WordEncoder:
         )
         self.words = WordIds(self._ids, self.kind, REMEMBERED_WORDS)
 
-    def _ids(self, words: list[str]) -> list[list[int]]:
-        """The library's ids of each word."""
+    def _ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(the library's ids of all words, number of ids of each)."""
+        found = self._lists(words)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), self.kind, sizes.sum()), sizes
+
+    def _lists(self, words: list[str]) -> list[list[int]]:
         if not self.plain:
             return [e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
         merged = self.library.model.tokenize

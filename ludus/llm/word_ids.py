@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import chain, repeat
+from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 
 
 class WordIds:
-    """``encode`` gives the ids of a list of new words. When ``most`` words are held, all are forgotten."""
+    """``encode`` gives (ids of all words, number of ids of each) for a list of new words. When ``most`` words
+    are held, all are forgotten."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], kind: np.dtype, most: int) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kind: np.dtype, most: int) -> None:
         self.encode, self.kind, self.most = encode, kind, most
         self._forget()
 
@@ -30,11 +31,10 @@ class WordIds:
             unknown = np.arange(len(words))
         if len(unknown):
             new = [words[i] for i in unknown]
-            found = self.encode(new)
+            ids, sizes = self.encode(new)
             slots[unknown] = known = np.arange(len(self.slots), len(self.slots) + len(new))
             self.slots.update(zip(new, known.tolist()))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), self.kind, sizes.sum())])
+            self.ids = np.concatenate([self.ids, ids.astype(self.kind, copy=False)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         return slots
 
