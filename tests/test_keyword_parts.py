@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from ludus.operators import keywords as K
 from ludus.operators import reviews as RV
+from ludus.plans import reviews as PV
 from ludus.plans.store import Store
 
 
@@ -28,3 +29,22 @@ def test_more_review_rows_are_compared_in_more_parts(spark, tmp_path, monkeypatc
     assert {r.review_id: r.comments for r in reviews.collect()} == {str(i): f"good game {i}" for i in range(1_000)}
     sizes = [r["count"] for r in reviews.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_000 and max(sizes) < 125
+
+
+def test_texts_are_shuffled_and_not_their_terms(spark, tmp_path, monkeypatch):
+    # Made-up reviews for the test.
+    rows = spark.range(20).select(
+        F.lit(1).cast("long").alias("appid"), F.col("id").cast("string").alias("review_id"), F.timestamp_seconds("id").alias("crawled_at"),
+        F.concat(F.lit("good game "), "id").alias("review_text"), F.lit("true").alias("is_recommended"), F.lit("5").alias("playtime_forever"))
+    rows.write.parquet(f"{tmp_path}/review_rows.parquet")
+    rows.select("appid").distinct().write.parquet(f"{tmp_path}/game_rows.parquet")
+    plans, write = {}, PV.write_version
+
+    def planned(df, path):
+        plans[path.split("/")[-2]] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path)
+
+    monkeypatch.setattr(PV, "write_version", planned)
+    assert {r.term for r in PV.corpus_keywords(spark, str(tmp_path)).collect()} == {"good", "game"}
+    plan = plans["review-terms"]  # from the last step down to the first
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
