@@ -172,3 +172,17 @@ def test_a_search_stops_early_and_finds_the_same_rows(monkeypatch, names, score)
         found = tops()
     monkeypatch.setattr(matching, "WAYS", 0)
     assert len(found) == 60 and found == tops()
+
+
+@pytest.mark.parametrize("names, score", [(tuple(RC.SCORE_WEIGHTS), RC._points), (RC.TASTE_FACETS, RC._similarity)])
+def test_later_rows_are_searched_only_where_they_can_beat_the_first(monkeypatch, names, score):
+    """Made-up rows: two want one tag of each kind, and the list of the first is full of rows that hold them all."""
+    asked = pa.table({"id": [1, 2], "k": pa.array([3, 3], pa.int32()), **{n: pa.array([[5], [5]], pa.list_(pa.int64())) for n in names}})
+    offered = pa.table({"id": [7, 8, 9], **{n: pa.array([[5], [5], [6]], pa.list_(pa.int64())) for n in names}})
+    highest = float(sum(score(n, np.array([[1]]), np.array([1]), np.array([1]))[0].item() for n in names))
+    searched, search = [], matching._best_rows
+    monkeypatch.setattr(matching, "_best_rows", lambda *a: searched.append(a) or search(*a))
+    asked = asked.append_column("floor", pa.array([highest, 0.0]))
+    found = pa.Table.from_batches(matching._best_of_block(names, score)(asked, offered)).to_pylist()
+    assert len(searched) == 1
+    assert found == [{"id": 2, "k": 3, "top": [{"loss": -highest, "id": 7}, {"loss": -highest, "id": 8}]}]
