@@ -186,3 +186,12 @@ def test_later_rows_are_searched_only_where_they_can_beat_the_first(monkeypatch,
     found = pa.Table.from_batches(matching._best_of_block(names, score)(asked, offered)).to_pylist()
     assert len(searched) == 1
     assert found == [{"id": 2, "k": 3, "top": [{"loss": -highest, "id": 7}, {"loss": -highest, "id": 8}]}]
+
+
+def test_pairs_of_equal_rows_lie_side_by_side(spark):
+    """Made-up rows whose tags alternate; their pairs should repeat each other, as such files are much smaller."""
+    left = spark.range(40).select("id", F.array(F.col("id") % 2).alias("genre"))
+    right = spark.range(100, 130).select("id", F.array(F.lit(0), F.lit(1)).cast("array<bigint>").alias("genre"))
+    pairs = [(r.right_id, r.left_id % 2) for r in scoring_pairs(left, right, ("genre",), RC._points).collect()]
+    assert len(pairs) == 40 * 30
+    assert sum(a != b for a, b in zip(pairs, pairs[1:])) == 2 * 30 - 1
